@@ -95,3 +95,31 @@ def inventory_upsert(spark: SparkSession, folder: str, table_dir: str | None = N
                             columns=("partition", "offset"), distinct=False)
     merged = inventory.upsert_inventory(t.highway_config, msgs)
     return VersionedTable(spark, table_dir or run_dir(spark, "highway_config")).commit(merged)
+
+
+def nearest_sensors(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    from ..operators.network import nearest_sensors as nearest
+
+    return nearest(Tables(spark, folder).highway_config, k)
+
+
+def street_network_components(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators.network import street_components
+
+    return street_components(Tables(spark, folder).arterial_config)
+
+
+def speed_forecast(spark: SparkSession, folder: str, cut: str = "2026-03-02 14:50:00",
+                   model_dir: str | None = None) -> DataFrame:
+    """Forecast each sensor's mean speed after ``cut``; the fitted model is saved to ``model_dir``."""
+    from ..operators.models import speed_forecast as forecast
+
+    t = Tables(spark, folder)
+    return forecast(t.feed_messages, t.highway_config, cut, model_dir=model_dir or run_dir(spark, "speed_model"))
+
+
+def sensor_profile_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    from ..operators.models import profile_clusters
+
+    t = Tables(spark, folder)
+    return profile_clusters(t.feed_messages, t.highway_config, k)
