@@ -34,7 +34,7 @@ def decoded_messages(messages: DataFrame, topic: str | list[str], layout: dict |
     keep = list(dict.fromkeys([*columns, "value"]))
     if isinstance(topic, (list, tuple)) and len(topic) > 1 and "topic" not in keep:
         keep.insert(0, "topic")
-    src = feeds.select_topics(messages, topic).select(*keep)
+    src = spread_if_coarse(feeds.select_topics(messages, topic).select(*keep))
     out = avro.decode_payloads(src, layout, mode=mode, decoded_col=decoded_col or "__decoded")
     if not decoded_col:
         out = out.where(F.col("__decoded")).drop("__decoded")
@@ -44,6 +44,21 @@ def decoded_messages(messages: DataFrame, topic: str | list[str], layout: dict |
     return out
 
 
+def spread_if_coarse(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster before CPU-heavy per-row work when the scan is too coarse.
+
+    A large archive scans as many more splits than cores and is left alone; a
+    file with a single row group scans as one task, and decoding it there
+    would leave the other cores idle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def sensor_readings(messages: DataFrame, topic: str = feeds.HIGHWAY_REALTIME,
                     distinct: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
     """Decodable readings: partition, offset, timestamp, batch_id and the four fields.
