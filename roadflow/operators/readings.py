@@ -140,35 +140,52 @@ def speed_outliers(messages: DataFrame, max_speed: float = 120.0) -> DataFrame:
             .where(F.col("kind").isNotNull()))
 
 
-def late_readings(messages: DataFrame, max_lag: int = 60) -> DataFrame:
+def late_readings(messages: DataFrame, max_lag: int = 60, bucket_seconds: int = 60) -> DataFrame:
     """Readings that arrive more than ``max_lag`` s after measurement, or out of order.
 
     Out of order: an earlier reading of the same link_id, in (timestamp,
-    partition, offset) order, has a larger measurement time. A running maximum
-    over each link's arrival order finds it in one sorted pass.
+    partition, offset) order, has a larger measurement time. The running
+    maximum is split so that no task holds a link's whole history: arrivals
+    are cut into ``bucket_seconds`` buckets, the maximum is run inside each
+    (link, bucket), and the maximum of all earlier buckets is carried in from
+    a small per-bucket table. A detector sending a third of all rows is thus
+    spread over its buckets.
     """
     from pyspark.sql import Window
 
-    readings = sensor_readings(messages)
-    w = (Window.partitionBy("link_id").orderBy("timestamp", "partition", "offset")
-         .rowsBetween(Window.unboundedPreceding, -1))
+    readings = sensor_readings(messages).withColumn(
+        "bucket", F.floor(F.col("batch_id") / bucket_seconds))
+    per_bucket = readings.groupBy("link_id", "bucket").agg(F.max("date_and_time").alias("bucket_max"))
+    carry = per_bucket.select("link_id", "bucket", F.max("bucket_max").over(
+        Window.partitionBy("link_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("carry"))
+    within = (Window.partitionBy("link_id", "bucket").orderBy("timestamp", "partition", "offset")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    earlier = F.greatest(F.max("date_and_time").over(within), F.col("carry"))
     lag = (F.col("batch_id") - F.col("date_and_time"))
-    flagged = readings.select(
+    flagged = readings.join(carry, ["link_id", "bucket"], "left").select(
         "partition", "offset", "link_id", "date_and_time", "timestamp", lag.alias("lag"),
-        F.coalesce(F.max("date_and_time").over(w) > F.col("date_and_time"), F.lit(False)).alias("out_of_order"))
+        F.coalesce(earlier > F.col("date_and_time"), F.lit(False)).alias("out_of_order"))
     return flagged.where((F.col("lag") > max_lag) | F.col("out_of_order"))
 
 
 def sensor_outages(messages: DataFrame, gap_seconds: int = 300) -> DataFrame:
-    """Gaps longer than ``gap_seconds`` between consecutive healthy arrivals of a link."""
+    """Gaps longer than ``gap_seconds`` between consecutive healthy arrivals of a link.
+
+    Arrivals are first reduced to the first and last arrival per (link,
+    second): a gap longer than a second can only run from one second's last
+    arrival to a later second's first, so a busy detector costs one row per
+    second before the ordering step.
+    """
     from pyspark.sql import Window
 
-    arrivals = healthy(sensor_readings(messages, distinct=False)).select("link_id", "timestamp").distinct()
-    w = Window.partitionBy("link_id").orderBy("timestamp")
-    nxt = arrivals.withColumn("gap_end", F.lead("timestamp").over(w))
-    secs = (F.unix_micros("gap_end") - F.unix_micros("timestamp")) / 1e6
+    per_second = (healthy(sensor_readings(messages, distinct=False))
+                  .groupBy("link_id", "batch_id")
+                  .agg(F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts")))
+    w = Window.partitionBy("link_id").orderBy("batch_id")
+    nxt = per_second.withColumn("gap_end", F.lead("first_ts").over(w))
+    secs = (F.unix_micros("gap_end") - F.unix_micros("last_ts")) / 1e6
     return (nxt.where(F.col("gap_end").isNotNull())
-            .select("link_id", F.col("timestamp").alias("gap_start"), "gap_end", secs.alias("gap_seconds"))
+            .select("link_id", F.col("last_ts").alias("gap_start"), "gap_end", secs.alias("gap_seconds"))
             .where(F.col("gap_seconds") > gap_seconds))
 
 
