@@ -21,9 +21,12 @@ def typed_readings(readings: DataFrame, mode: str = "lenient") -> DataFrame:
     if mode not in ("strict", "lenient"):
         raise ValueError("mode must be 'strict' or 'lenient'")
     ok = readings.where((F.col("link_status") == "OK") & F.col("speed").isNotNull())
-    digits = F.col("link_id").rlike(r"^[0-9]+$")
-    # Compare as decimal so that long digit runs cannot overflow before the range test.
-    as_dec = F.when(digits & (F.length("link_id") <= 20), F.col("link_id").cast("decimal(20,0)"))
+    # \A and \z anchor the whole text: "$" would also accept a trailing newline.
+    digits = F.col("link_id").rlike(r"\A[0-9]+\z")
+    # Leading zeros dropped first, so a zero-padded id that fits is kept and
+    # long digit runs are rejected before any cast could overflow.
+    significant = F.regexp_replace("link_id", r"\A0+(?=[0-9])", "")
+    as_dec = F.when(digits & (F.length(significant) <= 10), significant.cast("decimal(10,0)"))
     fits = digits & as_dec.isNotNull() & (as_dec <= INT_MAX)
     link = F.when(fits, as_dec.cast("int"))
     if mode == "strict":

@@ -31,13 +31,13 @@ from .readings import attach_locations, healthy, only_located, sensor_readings
 WINDOW = 5
 
 
-def taken_readings(messages: DataFrame, config: DataFrame) -> DataFrame:
+def taken_readings(messages: DataFrame, config: DataFrame, topic: str = feeds.HIGHWAY_REALTIME) -> DataFrame:
     """Per link_id and batch: the last-arriving healthy reading of a located id.
 
     Columns: link_id, batch_id, partition, offset, date_and_time, speed.
     Identical archive copies cannot change a maximum, so no repeat check runs.
     """
-    readings = only_located(healthy(sensor_readings(messages, distinct=False)), config)
+    readings = only_located(healthy(sensor_readings(messages, topic=topic, distinct=False)), config)
     last = (readings.groupBy("link_id", "batch_id")
             .agg(F.max_by(F.struct("partition", "offset", "date_and_time", "speed"),
                           F.struct("partition", "offset")).alias("r")))
@@ -95,13 +95,13 @@ def speed_snapshots(messages: DataFrame, config: DataFrame, window: int = WINDOW
 
 
 def speeds_as_of(messages: DataFrame, config: DataFrame, last_batch=None, window: int = WINDOW,
-                 with_batch: bool = False) -> DataFrame:
+                 with_batch: bool = False, topic: str = feeds.HIGHWAY_REALTIME) -> DataFrame:
     """Each sensor's record after the last batch not later than ``last_batch`` (all when None).
 
     The window output is already partitioned by link_id, so taking each id's
     last row needs no further shuffle.
     """
-    taken = taken_readings(messages, config)
+    taken = taken_readings(messages, config, topic)
     if last_batch is not None:
         taken = taken.where(F.col("batch_id") <= F.lit(last_batch))
     rolled = rolled_speeds(taken, window)
@@ -115,9 +115,10 @@ def speeds_as_of(messages: DataFrame, config: DataFrame, last_batch=None, window
     return attach_locations(latest, config).select(*cols)
 
 
-def current_speeds(messages: DataFrame, config: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Each sensor's smoothed speed and location after the whole feed."""
-    return speeds_as_of(messages, config, None, window)
+def current_speeds(messages: DataFrame, config: DataFrame, window: int = WINDOW,
+                   topic: str = feeds.HIGHWAY_REALTIME) -> DataFrame:
+    """Each sensor's smoothed speed and location after the whole feed of ``topic``."""
+    return speeds_as_of(messages, config, None, window, topic=topic)
 
 
 def speed_records(messages: DataFrame, config: DataFrame, as_of: str, window: int = WINDOW) -> DataFrame:

@@ -106,9 +106,9 @@ def decode_ctes(source: str, layout: dict, prefix: str = "d") -> tuple[str, str]
     return ",\n".join(ctes), f"{prefix}_out"
 
 
-def _readings_ctes() -> str:
+def _readings_ctes(topic: str = HIGHWAY) -> str:
     src = (f"SELECT DISTINCT partition, \"offset\", \"timestamp\", value FROM feed_messages "
-           f"WHERE topic = '{HIGHWAY}'")
+           f"WHERE topic = '{topic}'")
     ctes, last = decode_ctes(src, avro.SENSOR_READING, "r")
     return (ctes + ",\n"
             f"msgs AS (SELECT partition, \"offset\", \"timestamp\", "
@@ -122,6 +122,7 @@ def _readings_ctes() -> str:
 
 
 READINGS = _readings_ctes()
+PROD_READINGS = _readings_ctes("metro.prod.highway.realtime")
 
 # Seconds since the epoch as UTC text.
 _TEXT = "strftime(TIMESTAMP '1970-01-01 00:00:00' + to_seconds({c}), '%Y-%m-%d %H:%M:%S')"
@@ -170,6 +171,10 @@ CURRENT_SPEEDS_SQL = f"""WITH {READINGS}, {_TAKEN}
 SELECT {_text('r.date_and_time')} AS date_and_time, r.link_id AS sensorId, l.lat, l.lon, r.avg5 AS speed
 FROM rolled r JOIN locs l USING (link_id) WHERE r.next_batch IS NULL"""
 
+PROD_CURRENT_SPEEDS_SQL = f"""WITH {PROD_READINGS}, {_TAKEN}
+SELECT {_text('r.date_and_time')} AS date_and_time, r.link_id AS sensorId, l.lat, l.lon, r.avg5 AS speed
+FROM rolled r JOIN locs l USING (link_id) WHERE r.next_batch IS NULL"""
+
 SPEED_SNAPSHOTS_SQL = f"""WITH {READINGS}, {_TAKEN},
 batches AS (SELECT DISTINCT batch_id FROM msgs)
 SELECT b.batch_id, {_text('r.date_and_time')} AS date_and_time, r.link_id AS sensorId, l.lat, l.lon, r.avg5 AS speed
@@ -381,7 +386,7 @@ FROM n GROUP BY 1 HAVING COUNT(*) >= 2"""
 TYPED_READINGS_SQL = """SELECT CAST(link_id AS INTEGER) AS link_id, CAST(FLOOR(epoch(date_and_time)) AS BIGINT) AS date_and_time, speed
 FROM arterial_readings
 WHERE link_status = 'OK' AND speed IS NOT NULL AND regexp_full_match(link_id, '[0-9]+')
-  AND length(link_id) <= 20 AND CAST(link_id AS DECIMAL(38, 0)) <= 2147483647"""
+  AND length(ltrim(link_id, '0')) <= 10 AND CAST(link_id AS DECIMAL(38, 0)) <= 2147483647"""
 
 ARTERIAL_INTERVAL_SUMMARY_SQL = """WITH ok AS (SELECT DISTINCT * FROM arterial_readings WHERE link_status = 'OK')
 SELECT link_id, to_timestamp(FLOOR(epoch(date_and_time) / 300) * 300) AS window_start, COUNT(*) AS rows,

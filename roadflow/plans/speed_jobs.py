@@ -152,6 +152,12 @@ def current_speeds(spark: SparkSession, folder: str, window: int = speeds.WINDOW
     return speeds.current_speeds(t.feed_messages, t.highway_config, window)
 
 
+def prod_current_speeds(spark: SparkSession, folder: str, window: int = speeds.WINDOW) -> DataFrame:
+    """Current smoothed speeds from the production highway feed, located with the same inventory."""
+    t = _t(spark, folder)
+    return speeds.current_speeds(t.feed_messages, t.highway_config, window, topic=feeds.HIGHWAY_REALTIME_PROD)
+
+
 def speed_records(spark: SparkSession, folder: str, as_of: str = "2026-03-02 14:30:00") -> DataFrame:
     t = _t(spark, folder)
     return speeds.speed_records(t.feed_messages, t.highway_config, as_of)

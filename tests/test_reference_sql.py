@@ -17,6 +17,7 @@ CASES = {
     "last_reading_per_batch": (speed_jobs.last_reading_per_batch, R.LAST_READING_PER_BATCH_SQL),
     "rolling_speed": (speed_jobs.rolling_speed, R.ROLLING_SPEED_SQL),
     "current_speeds": (speed_jobs.current_speeds, R.CURRENT_SPEEDS_SQL),
+    "prod_current_speeds": (speed_jobs.prod_current_speeds, R.PROD_CURRENT_SPEEDS_SQL),
     "speed_snapshots": (speed_jobs.speed_snapshots, R.SPEED_SNAPSHOTS_SQL),
     "speed_records": (speed_jobs.speed_records, R.SPEED_RECORDS_SQL),
     "top_talker_sensors": (speed_jobs.top_talker_sensors, R.TOP_TALKER_SENSORS_SQL),
