@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from .joins import broadcast_if_small
 
@@ -116,9 +115,3 @@ def upsert_inventory(config: DataFrame, messages: DataFrame) -> DataFrame:
             .join(broadcast_if_small(keys), ["config_id", "link_id"], "left_anti")
             .withColumn("source", F.lit("table")))
     return kept.unionByName(winners)
-
-
-def first_row_per_group(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """The lowest row of each group by ``order`` (ties broken arbitrarily but stably by content)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")

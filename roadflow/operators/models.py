@@ -132,23 +132,23 @@ def forecast_baseline(messages: DataFrame, config: DataFrame, cut: str = "2026-0
     return attach_locations(both, config).select(F.col("link_id").alias("sensorId"), "lat", "lon", "baseline", "actual")
 
 
-def profile_clusters(messages: DataFrame, config: DataFrame, k: int = 4, slot_s: int = 300,
+def profile_clusters(messages: DataFrame, config: DataFrame, k: int = 4, slot_minutes: int = 5,
                      seed: int = 7) -> DataFrame:
-    """Cluster sensors by their speed profile: mean speed per ``slot_s`` slot of the feed's span.
+    """Cluster sensors by their speed profile over the hour.
 
-    Slots without readings take the sensor's overall mean. Output: sensorId,
-    lat, lon, cluster, mean_speed and the profile.
+    A profile is the mean speed in each ``slot_minutes`` slot of the minute
+    of the hour (12 slots by default), whatever the archive's length, so the
+    number of features stays fixed as data grows. Slots without readings take
+    the sensor's overall mean. Output: sensorId, lat, lon, cluster,
+    mean_speed and the profile.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
+    n_slots = 60 // slot_minutes
     speeds = usable_speeds(messages, config)
-    bounds = speeds.agg(F.min("t_us").alias("lo"), F.max("t_us").alias("hi")).first()
-    if bounds["lo"] is None:
-        return messages.sparkSession.createDataFrame(
-            [], "sensorId int, lat double, lon double, cluster int, mean_speed double, profile array<double>")
-    n_slots = int((bounds["hi"] - bounds["lo"]) // (slot_s * 1_000_000)) + 1
-    slot = F.floor((F.col("t_us") - F.lit(bounds["lo"])) / (slot_s * 1_000_000)).cast("int")
+    minute = F.minute(F.timestamp_micros("t_us"))
+    slot = F.floor(minute / slot_minutes).cast("int")
     wide = speeds.withColumn("slot", slot).groupBy("link_id").pivot("slot", list(range(n_slots))).agg(F.avg("speed"))
     means = speeds.groupBy("link_id").agg(F.avg("speed").alias("mean_speed"))
     cols = [str(i) for i in range(n_slots)]

@@ -14,6 +14,7 @@ from ..sources.tables import Tables
 
 
 def message_dedup(spark: SparkSession, folder: str, clean_dir: str | None = None) -> DataFrame:
+    """Write the repeat-free archive to ``clean_dir`` and flag messages resent under a new offset."""
     return archive.message_dedup(Tables(spark, folder).feed_messages, clean_dir or run_dir(spark, "clean_messages"))
 
 
@@ -33,6 +34,7 @@ def quarantine_bad_messages(spark: SparkSession, folder: str, out_dir: str | Non
 
 
 def land_feed_archive(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Land the archive as one typed table per known feed plus a quarantine; per-topic counts."""
     return archive.land_feed_archive(Tables(spark, folder).feed_messages, out_dir or run_dir(spark, "landed"))
 
 

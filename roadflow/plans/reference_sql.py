@@ -399,9 +399,3 @@ ARTERIAL_ROLLING_SPEED_SQL = """WITH one AS (SELECT link_id, date_and_time, MAX(
 SELECT link_id, date_and_time,
        CAST(COUNT(*) OVER w AS INTEGER) AS samples, AVG(speed) OVER w AS speed
 FROM one WINDOW w AS (PARTITION BY link_id ORDER BY date_and_time ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)"""
-
-
-def statements() -> dict[str, str]:
-    """Job name -> reference statement."""
-    return {name[:-4].lower(): value for name, value in globals().items()
-            if name.endswith("_SQL") and isinstance(value, str)}

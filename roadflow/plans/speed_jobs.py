@@ -33,6 +33,27 @@ def sensor_locations(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.sensor_locations(_t(spark, folder).highway_config)
 
 
+def sql_over_views(spark: SparkSession, folder: str, global_views: bool = False) -> DataFrame:
+    """Newest sensor locations through Spark SQL over named views.
+
+    The inventory is registered as a session view (or a global one, visible to
+    other sessions of the application) and queried with a bound parameter for
+    the version column's lower limit, so no value is spliced into SQL text.
+    """
+    config = _t(spark, folder).highway_config
+    if global_views:
+        config.createOrReplaceGlobalTempView("highway_config")
+        name = "global_temp.highway_config"
+    else:
+        config.createOrReplaceTempView("highway_config")
+        name = "highway_config"
+    return spark.sql(
+        f"SELECT DISTINCT link_id, lat, lon FROM {name} "
+        f"WHERE config_id = (SELECT MAX(config_id) FROM {name}) AND config_id >= :min_version "
+        "AND link_id IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL",
+        args={"min_version": 0})
+
+
 def config_changes(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.config_changes(_t(spark, folder).highway_config)
 
@@ -93,6 +114,7 @@ def unlocated_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reading_times(spark: SparkSession, folder: str, zone: str = "America/Los_Angeles") -> DataFrame:
+    """Each reading's measurement time as text in UTC and in ``zone`` (daylight saving applied)."""
     r = readings.sensor_readings(_t(spark, folder).feed_messages)
     return r.select("partition", "offset", "date_and_time",
                     epoch_text("date_and_time").alias("utc"), epoch_text("date_and_time", zone).alias("local"))

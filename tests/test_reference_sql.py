@@ -36,6 +36,7 @@ CASES = {
     "config_version": (speed_jobs.config_version, R.CONFIG_VERSION_SQL),
     "latest_config": (speed_jobs.latest_config, R.LATEST_CONFIG_SQL),
     "sensor_locations": (speed_jobs.sensor_locations, R.SENSOR_LOCATIONS_SQL),
+    "sql_over_views": (speed_jobs.sql_over_views, R.SENSOR_LOCATIONS_SQL),
     "config_changes": (speed_jobs.config_changes, R.CONFIG_CHANGES_SQL),
     "duplicate_sensor_locations": (speed_jobs.duplicate_sensor_locations, R.DUPLICATE_SENSOR_LOCATIONS_SQL),
     "sensor_location_history": (speed_jobs.sensor_location_history, R.SENSOR_LOCATION_HISTORY_SQL),
