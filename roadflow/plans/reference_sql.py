@@ -399,3 +399,61 @@ ARTERIAL_ROLLING_SPEED_SQL = """WITH one AS (SELECT link_id, date_and_time, MAX(
 SELECT link_id, date_and_time,
        CAST(COUNT(*) OVER w AS INTEGER) AS samples, AVG(speed) OVER w AS speed
 FROM one WINDOW w AS (PARTITION BY link_id ORDER BY date_and_time ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)"""
+
+# --- other feeds -------------------------------------------------------------------
+
+
+def _decoded(topic: str, layout: dict, prefix: str, extra: str = "") -> str:
+    src = (f"SELECT DISTINCT partition, \"offset\", \"timestamp\", value FROM feed_messages "
+           f"WHERE topic = '{topic}'")
+    ctes, last = decode_ctes(src, layout, prefix)
+    return ctes + f",\n{prefix}_msgs AS (SELECT * FROM {last})"
+
+
+_BUS = _decoded("metro.dev.transit.bus.realtime", avro.BUS_REALTIME, "b")
+_ROUTES = _decoded("metro.dev.transit.bus.inventory", avro.BUS_INVENTORY, "n")
+_INVENTORY = _decoded("metro.dev.highway.inventory", avro.SENSOR_INVENTORY, "v")
+
+DECODE_SENSOR_INVENTORY_SQL = f"""WITH {_INVENTORY}
+SELECT partition, "offset", config_id, link_id, lat, lon FROM v_msgs"""
+
+DECODE_BUS_REALTIME_SQL = f"""WITH {_BUS}
+SELECT partition, "offset", bus_id, route_id, date_and_time, delay FROM b_msgs"""
+
+DECODE_BUS_INVENTORY_SQL = f"""WITH {_ROUTES}
+SELECT partition, "offset", route_id, name, active FROM n_msgs"""
+
+BUS_ROUTE_DELAYS_SQL = f"""WITH {_BUS}
+SELECT route_id, to_timestamp(date_and_time - ((date_and_time % 600) + 600) % 600) AS window_start,
+       COUNT(*) AS reports, COUNT(DISTINCT bus_id) AS buses, AVG(delay) AS avg_delay, MAX(delay) AS max_delay
+FROM b_msgs WHERE ok GROUP BY ALL"""
+
+BUS_LATEST_STATUS_SQL = f"""WITH {_BUS}
+SELECT bus_id, route_id, date_and_time, delay, "timestamp" FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY bus_id ORDER BY partition DESC, "offset" DESC) AS rn
+  FROM b_msgs WHERE ok) WHERE rn = 1"""
+
+ROUTE_INVENTORY_LATEST_SQL = f"""WITH {_ROUTES}
+SELECT route_id, name, active FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY route_id ORDER BY partition DESC, "offset" DESC) AS rn
+  FROM n_msgs WHERE ok) WHERE rn = 1"""
+
+INVENTORY_UPSERT_SQL = f"""WITH {_INVENTORY},
+win AS (SELECT config_id, link_id, lat, lon FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY config_id, link_id ORDER BY partition DESC, "offset" DESC) AS rn
+  FROM v_msgs WHERE ok) WHERE rn = 1)
+SELECT h.config_id, h.link_id, h.lat, h.lon, 'table' AS source FROM highway_config h
+WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w.config_id = h.config_id AND w.link_id = h.link_id)
+UNION ALL SELECT config_id, link_id, lat, lon, 'message' FROM win"""
+
+FEED_SELECT_SQL = """SELECT DISTINCT * FROM feed_messages WHERE topic = 'metro.dev.highway.realtime'"""
+
+HEAVY_HITTER_KEYS_APPROX_SQL = """WITH m AS (SELECT DISTINCT partition, "offset", key FROM feed_messages
+                                  WHERE topic = 'metro.dev.highway.realtime')
+SELECT decode(key) AS key, COUNT(*) AS approx_messages FROM m WHERE key IS NOT NULL GROUP BY key
+HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM m)"""
+
+READING_TIMES_SQL = f"""WITH {READINGS}
+SELECT partition, "offset", date_and_time, {_text('date_and_time')} AS utc,
+       strftime(timezone('America/Los_Angeles', to_timestamp(date_and_time)), '%Y-%m-%d %H:%M:%S') AS local
+FROM readings"""

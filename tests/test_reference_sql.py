@@ -54,6 +54,16 @@ CASES = {
     "typed_readings": (corridor_jobs.typed_readings, R.TYPED_READINGS_SQL),
     "arterial_interval_summary": (corridor_jobs.arterial_interval_summary, R.ARTERIAL_INTERVAL_SUMMARY_SQL),
     "arterial_rolling_speed": (corridor_jobs.arterial_rolling_speed, R.ARTERIAL_ROLLING_SPEED_SQL),
+    "decode_sensor_inventory": (speed_jobs.decode_sensor_inventory, R.DECODE_SENSOR_INVENTORY_SQL),
+    "decode_bus_realtime": (speed_jobs.decode_bus_realtime, R.DECODE_BUS_REALTIME_SQL),
+    "decode_bus_inventory": (speed_jobs.decode_bus_inventory, R.DECODE_BUS_INVENTORY_SQL),
+    "bus_route_delays": (archive_jobs.bus_route_delays, R.BUS_ROUTE_DELAYS_SQL),
+    "bus_latest_status": (archive_jobs.bus_latest_status, R.BUS_LATEST_STATUS_SQL),
+    "route_inventory_latest": (archive_jobs.route_inventory_latest, R.ROUTE_INVENTORY_LATEST_SQL),
+    "inventory_upsert": (archive_jobs.inventory_upsert, R.INVENTORY_UPSERT_SQL),
+    "feed_select": (speed_jobs.feed_select, R.FEED_SELECT_SQL),
+    "heavy_hitter_keys_approx": (archive_jobs.heavy_hitter_keys_approx, R.HEAVY_HITTER_KEYS_APPROX_SQL),
+    "reading_times": (speed_jobs.reading_times, R.READING_TIMES_SQL),
 }
 
 SCALES = ["sf0.001", "odd"]
