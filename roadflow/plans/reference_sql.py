@@ -457,3 +457,70 @@ READING_TIMES_SQL = f"""WITH {READINGS}
 SELECT partition, "offset", date_and_time, {_text('date_and_time')} AS utc,
        strftime(timezone('America/Los_Angeles', to_timestamp(date_and_time)), '%Y-%m-%d %H:%M:%S') AS local
 FROM readings"""
+
+# --- same answers by other routes (streams, databases, JSON) -------------------------
+
+STREAM_BATCH_COUNTS_SQL = BATCH_COUNTS_SQL
+STREAM_LOCATED_READINGS_SQL = LOCATED_READINGS_SQL
+STREAM_ROLLING_SPEED_SQL = ROLLING_SPEED_SQL
+STREAM_SPEED_SNAPSHOTS_SQL = SPEED_SNAPSHOTS_SQL
+SINK_SPEED_RECORDS_SQL = SPEED_SNAPSHOTS_SQL
+
+STREAM_SOURCE_SQL = """SELECT DISTINCT * FROM feed_messages
+WHERE topic IN ('metro.dev.highway.realtime', 'metro.dev.highway.inventory')"""
+
+STREAM_DEDUP_MESSAGES_SQL = """SELECT DISTINCT * FROM feed_messages"""
+
+JDBC_HIGHWAY_CONFIG_SQL = """SELECT * FROM highway_config"""
+JDBC_ARTERIAL_CONFIG_SQL = """SELECT * FROM arterial_config"""
+JDBC_ARTERIAL_DATA_SQL = """SELECT * FROM arterial_readings"""
+
+RECORDS_FROM_JSON_SQL = f"""SELECT * FROM ({CURRENT_SPEEDS_SQL}) WHERE NOT isnan(speed)"""
+
+LATEST_SPEED_TABLE_SQL = f"""WITH {READINGS}, {_TAKEN}
+SELECT r.batch_id, {_text('r.date_and_time')} AS date_and_time, r.link_id AS sensorId, l.lat, l.lon, r.avg5 AS speed
+FROM rolled r JOIN locs l USING (link_id) WHERE r.next_batch IS NULL"""
+
+STREAM_BUS_DELAYS_SQL = f"""WITH {_BUS}, {_ROUTES},
+names AS (SELECT route_id, name FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY route_id ORDER BY partition DESC, "offset" DESC) AS rn
+  FROM n_msgs WHERE ok) WHERE rn = 1)
+SELECT b.route_id, n.name, COUNT(*) AS reports, COUNT(DISTINCT b.bus_id) AS buses, AVG(b.delay) AS avg_delay,
+       COUNT(*) FILTER (WHERE b.delay IS NULL) AS null_delays
+FROM b_msgs b LEFT JOIN names n USING (route_id) WHERE b.ok GROUP BY b.route_id, n.name"""
+
+
+def _all_known() -> str:
+    groups = [
+        ("q1", ["metro.dev.highway.realtime", "metro.prod.highway.realtime"], avro.SENSOR_READING),
+        ("q2", ["metro.dev.highway.inventory"], avro.SENSOR_INVENTORY),
+        ("q3", ["metro.dev.transit.bus.realtime"], avro.BUS_REALTIME),
+        ("q4", ["metro.dev.transit.bus.inventory"], avro.BUS_INVENTORY),
+    ]
+    ctes, parts = [], []
+    for prefix, topics, layout in groups:
+        names = ", ".join(f"'{t}'" for t in topics)
+        src = (f"SELECT DISTINCT topic, partition, \"offset\", \"timestamp\", value FROM feed_messages "
+               f"WHERE topic IN ({names})")
+        text, last = decode_ctes(src, layout, prefix)
+        ctes.append(text)
+        parts.append(f"SELECT topic, partition, \"offset\", \"timestamp\", value, ok FROM {last}")
+    return ",\n".join(ctes) + ",\nknown AS (" + " UNION ALL ".join(parts) + ")"
+
+
+_KNOWN = _all_known()
+
+QUARANTINE_BAD_MESSAGES_SQL = f"""WITH {_KNOWN}
+SELECT topic, partition, "offset", "timestamp",
+       CASE WHEN value IS NULL THEN 'null' WHEN octet_length(value) = 0 THEN 'empty' ELSE 'malformed' END AS reason,
+       CAST(octet_length(value) AS INTEGER) AS size
+FROM known WHERE NOT ok"""
+
+LAND_FEED_ARCHIVE_SQL = f"""WITH {_KNOWN},
+other AS (SELECT DISTINCT topic, partition, "offset" FROM feed_messages WHERE topic NOT IN (SELECT DISTINCT topic FROM known)
+          AND topic NOT IN ('metro.dev.highway.realtime', 'metro.prod.highway.realtime', 'metro.dev.highway.inventory',
+                            'metro.dev.transit.bus.realtime', 'metro.dev.transit.bus.inventory'))
+SELECT topic, COUNT(*) AS messages, COUNT(*) FILTER (WHERE ok) AS decoded, COUNT(*) FILTER (WHERE NOT ok) AS quarantined,
+       0::BIGINT AS skipped FROM known GROUP BY topic
+UNION ALL
+SELECT topic, COUNT(*), 0, 0, COUNT(*) FROM other GROUP BY topic"""

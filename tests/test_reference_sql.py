@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from roadflow.plans import archive_jobs, corridor_jobs, speed_jobs
+from roadflow.plans import archive_jobs, corridor_jobs, speed_jobs, stream_jobs
 from roadflow.plans import reference_sql as R
 from tests.compare import assert_same, duck
 
@@ -64,6 +64,16 @@ CASES = {
     "feed_select": (speed_jobs.feed_select, R.FEED_SELECT_SQL),
     "heavy_hitter_keys_approx": (archive_jobs.heavy_hitter_keys_approx, R.HEAVY_HITTER_KEYS_APPROX_SQL),
     "reading_times": (speed_jobs.reading_times, R.READING_TIMES_SQL),
+    "records_from_json": (speed_jobs.records_from_json, R.RECORDS_FROM_JSON_SQL),
+    "quarantine_bad_messages": (archive_jobs.quarantine_bad_messages, R.QUARANTINE_BAD_MESSAGES_SQL),
+    "land_feed_archive": (archive_jobs.land_feed_archive, R.LAND_FEED_ARCHIVE_SQL),
+}
+
+# Slower jobs (streams), checked on the smallest tables only.
+SLOW_CASES = {
+    "latest_speed_table": (stream_jobs.latest_speed_table, R.LATEST_SPEED_TABLE_SQL),
+    "stream_bus_delays": (stream_jobs.stream_bus_delays, R.STREAM_BUS_DELAYS_SQL),
+    "stream_source": (stream_jobs.stream_source, R.STREAM_SOURCE_SQL),
 }
 
 SCALES = ["sf0.001", "odd"]
@@ -77,3 +87,9 @@ def test_matches_reference_sql(spark, name, scale):
     folder = data_dir(scale)
     job, sql = CASES[name]
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+@pytest.mark.parametrize("name", sorted(SLOW_CASES))
+def test_stream_jobs_match_reference_sql(spark, small_dir, name):
+    job, sql = SLOW_CASES[name]
+    assert_same(job(spark, small_dir), duck(small_dir), sql)
