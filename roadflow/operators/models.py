@@ -69,7 +69,7 @@ def speed_forecast(messages: DataFrame, config: DataFrame, cut: str = "2026-03-0
     255 readings) is fitted on the earlier cuts, then it and the simple
     candidates are scored by mean absolute error on the last ``holdout_s``
     seconds of cuts; the winner predicts at ``cut``. The fitted model (refit
-    on all training cuts) and the choice are saved to ``model_dir``.
+    on all training cuts) and the choice are saved as a new version under ``model_dir``.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import VectorAssembler
@@ -104,9 +104,13 @@ def speed_forecast(messages: DataFrame, config: DataFrame, cut: str = "2026-03-0
 
     model = pipeline().fit(examples)
     if model_dir:
-        model.write().overwrite().save(f"{model_dir.rstrip('/')}/regression")
+        from ..sources.versioned import mark_committed, next_version_path
+
+        target = next_version_path(spark, model_dir)
+        model.write().save(f"{target}/regression")
         spark.createDataFrame([(choice, float(scores.get(choice, float("nan"))))], "choice string, holdout_mae double") \
-            .coalesce(1).write.mode("overwrite").json(f"{model_dir.rstrip('/')}/choice")
+            .coalesce(1).write.mode("errorifexists").json(f"{target}/choice")
+        mark_committed(spark, target)
     now = feats.where(F.col("cut_us") == cut_s * 1_000_000)
     # Sensors with readings on both sides of the cut.
     after = speeds.where(F.col("t_us") >= cut_s * 1_000_000).select("link_id").distinct()

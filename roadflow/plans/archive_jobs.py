@@ -28,9 +28,10 @@ def topic_message_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_messages(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write undecodable known-layout messages (with key and payload) to a quarantine table."""
-    target = out_dir or run_dir(spark, "quarantine")
-    archive.quarantine(Tables(spark, folder).feed_messages).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).drop("key", "value")
+    from ..sources.versioned import VersionedTable
+
+    table = VersionedTable(spark, out_dir or run_dir(spark, "quarantine"))
+    return table.commit(archive.quarantine(Tables(spark, folder).feed_messages)).drop("key", "value")
 
 
 def land_feed_archive(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

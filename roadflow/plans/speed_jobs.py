@@ -191,15 +191,18 @@ def freeway_speeds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def records_to_json(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Current speed records as JSON objects, written one object per line to ``out_dir``.
+    """Current speed records as JSON objects, one object per line, in a new version
+    folder under ``out_dir``.
 
     The result is read back from the written files, keyed by sensorId, lat, lon.
     """
     from ..session import run_dir
+    from ..sources.versioned import mark_committed, next_version_path
 
     out = rec.records_to_json(current_speeds(spark, folder))
-    target = out_dir or run_dir(spark, "speed_records_json")
-    out.select("json").write.mode("overwrite").text(target)
+    target = next_version_path(spark, out_dir or run_dir(spark, "speed_records_json"))
+    out.select("json").write.mode("errorifexists").text(target)
+    mark_committed(spark, target)
     lines = spark.read.text(target).select(F.col("value").alias("json"))
     key = F.from_json("json", "sensorId INT, lat DOUBLE, lon DOUBLE")
     return lines.select(key.alias("k"), "json").select("k.sensorId", "k.lat", "k.lon", "json")

@@ -47,10 +47,19 @@ def test_landing_counts_add_up_and_rerun_is_stable(spark, scale, tmp_path):
         assert r.skipped in (0, r.messages)
     q = archive_jobs.quarantine_bad_messages(spark, folder, str(tmp_path / "q"))
     assert q.count() == sum(r.quarantined for r in first.values())
-    tables = {t: spark.read.parquet(f"{out}/{t}").count() for t in ("highway_realtime", "bus_realtime")}
+    from roadflow.sources.versioned import VersionedTable
+
+    def snapshot():
+        from tests.compare import rows
+
+        return {t: rows([tuple(r) for r in VersionedTable(spark, f"{out}/{t}").read().collect()], 9)
+                for t in ("highway_realtime", "bus_inventory", "quarantine")}
+
+    first_tables = snapshot()
     archive_jobs.land_feed_archive(spark, folder, out).collect()
-    assert tables == {t: spark.read.parquet(f"{out}/{t}").count() for t in tables}
-    assert spark.read.parquet(f"{out}/highway_realtime").groupBy("topic", "partition", "offset").count() \
+    assert snapshot() == first_tables
+    assert VersionedTable(spark, f"{out}/highway_realtime").versions() == [1, 2]
+    assert VersionedTable(spark, f"{out}/highway_realtime").read().groupBy("topic", "partition", "offset").count() \
         .where("count > 1").isEmpty()
     reasons = Counter(r.reason for r in q.collect())
     assert set(reasons) <= {"null", "empty", "malformed"}
@@ -213,4 +222,4 @@ def test_forecast_beats_baseline(spark, mid_dir, tmp_path):
     assert j.n == pred.count() > 0 and j.m <= j.b
     from pyspark.ml import PipelineModel
 
-    assert PipelineModel.load(str(tmp_path / "model" / "regression")) is not None
+    assert PipelineModel.load(str(tmp_path / "model" / "v00000001" / "regression")) is not None
