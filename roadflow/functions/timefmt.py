@@ -45,3 +45,13 @@ def floor_epoch(seconds_col: Column | str, width: int) -> Column:
     """Start (as a timestamp) of the ``width``-second window holding epoch seconds."""
     s = _col(seconds_col)
     return F.timestamp_seconds(s - F.pmod(s, F.lit(width)))
+
+
+def utc_epoch_seconds(text: str) -> int:
+    """Epoch seconds of a ``yyyy-MM-dd HH:mm:ss`` text read as UTC (whatever the session zone)."""
+    from datetime import datetime, timezone
+
+    parsed = datetime.fromisoformat(text.strip().replace("T", " ").rstrip("Z"))
+    if parsed.tzinfo is None:
+        parsed = parsed.replace(tzinfo=timezone.utc)
+    return int(parsed.timestamp() // 1)

@@ -75,8 +75,10 @@ def speed_forecast(messages: DataFrame, config: DataFrame, cut: str = "2026-03-0
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
+    from ..functions.timefmt import utc_epoch_seconds
+
     spark = messages.sparkSession
-    cut_s = int(spark.range(1).select(F.unix_seconds(F.to_timestamp(F.lit(cut)))).first()[0])
+    cut_s = utc_epoch_seconds(cut)
     last_train = cut_s - horizon_s
     train_cuts = list(range(last_train - train_span_s + horizon_s, last_train + 1, step_s))
     fit_cuts = [c for c in train_cuts if c + horizon_s <= last_train - holdout_s + horizon_s and c <= last_train - holdout_s]
@@ -127,8 +129,9 @@ def forecast_baseline(messages: DataFrame, config: DataFrame, cut: str = "2026-0
                       horizon_s: int = 600) -> DataFrame:
     """Per sensor with readings on both sides: baseline guess (last 10-minute mean, else last
     reading) and the actual mean after the cut."""
-    spark = messages.sparkSession
-    cut_s = int(spark.range(1).select(F.unix_seconds(F.to_timestamp(F.lit(cut)))).first()[0])
+    from ..functions.timefmt import utc_epoch_seconds
+
+    cut_s = utc_epoch_seconds(cut)
     speeds = usable_speeds(messages, config)
     feats = forecast_features(speeds.where(F.col("t_us") < cut_s * 1_000_000), [cut_s], memory_s=cut_s)
     actual = speeds.where(F.col("t_us") >= cut_s * 1_000_000).groupBy("link_id").agg(F.avg("speed").alias("actual"))
@@ -151,7 +154,7 @@ def profile_clusters(messages: DataFrame, config: DataFrame, k: int = 4, slot_mi
 
     n_slots = 60 // slot_minutes
     speeds = usable_speeds(messages, config)
-    minute = F.minute(F.timestamp_micros("t_us"))
+    minute = F.pmod(F.floor(F.col("t_us") / 60_000_000), F.lit(60))  # minute of the hour, in UTC
     slot = F.floor(minute / slot_minutes).cast("int")
     wide = speeds.withColumn("slot", slot).groupBy("link_id").pivot("slot", list(range(n_slots))).agg(F.avg("speed"))
     means = speeds.groupBy("link_id").agg(F.avg("speed").alias("mean_speed"))

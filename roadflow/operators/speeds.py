@@ -123,8 +123,9 @@ def current_speeds(messages: DataFrame, config: DataFrame, window: int = WINDOW,
 
 def speed_records(messages: DataFrame, config: DataFrame, as_of: str, window: int = WINDOW) -> DataFrame:
     """Records as of a UTC time: only batches with batch_id <= epoch seconds of ``as_of`` count."""
-    cutoff = F.unix_seconds(F.to_timestamp(F.lit(as_of)))
-    return speeds_as_of(messages, config, cutoff, window)
+    from ..functions.timefmt import utc_epoch_seconds
+
+    return speeds_as_of(messages, config, utc_epoch_seconds(as_of), window)
 
 
 def freeway_speeds(messages: DataFrame, config: DataFrame, window: int = WINDOW) -> DataFrame:
