@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roadflow.functions import geo
 from roadflow.functions.timefmt import epoch_text
 from roadflow.operators import corridors, models
-from roadflow.plans import archive_jobs, corridor_jobs, speed_jobs
+from roadflow.plans import archive_jobs, speed_jobs
 from roadflow.sources.tables import Tables
 from tests import avro_oracle
 from roadflow.functions import avro
