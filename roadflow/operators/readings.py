@@ -202,3 +202,34 @@ def stale_sensors(messages: DataFrame, config: DataFrame, silence: int = 300) ->
     secs = (F.unix_micros(end) - F.unix_micros("last_arrival")) / 1e6
     return (joined.select("link_id", "last_arrival", secs.alias("silent_seconds"))
             .where(F.col("last_arrival").isNull() | (F.col("silent_seconds") > silence)))
+
+
+def sensor_health_daily(messages: DataFrame, topic: str = feeds.HIGHWAY_REALTIME) -> DataFrame:
+    """Per sensor and UTC day of arrival: messages, decodable readings and readings by status.
+
+    A message that does not decode is attributed to the sensor named by its
+    key (ASCII digits of the link id); messages with neither are left out.
+    Statuses are grouped as sent: exactly 'OK' (healthy), 'Failed',
+    'Disabled', 'Stale', and everything else. One grouped aggregation, partial
+    before the shuffle.
+    """
+    from ..functions.timefmt import floor_time
+
+    flagged = decoded_messages(messages, topic, avro.SENSOR_READING,
+                               columns=("key", "partition", "offset", "timestamp"), decoded_col="decoded")
+    link = F.coalesce(F.col("link_id"), F.col("key").cast("string").try_cast("int"))
+    status = F.col("link_status")
+    ok = F.col("decoded")
+    per = (flagged.select(link.alias("link_id"), floor_time("timestamp", 86400).alias("day_start"), ok.alias("ok"),
+                          status.alias("status"))
+           .where(F.col("link_id").isNotNull())
+           .groupBy("link_id", "day_start")
+           .agg(F.count("*").alias("messages"),
+                F.count(F.when(F.col("ok"), 1)).alias("decoded"),
+                F.count(F.when(F.col("ok") & (F.col("status") == HEALTHY_STATUS), 1)).alias("healthy"),
+                F.count(F.when(F.col("ok") & (F.col("status") == "Failed"), 1)).alias("failed"),
+                F.count(F.when(F.col("ok") & (F.col("status") == "Disabled"), 1)).alias("disabled"),
+                F.count(F.when(F.col("ok") & (F.col("status") == "Stale"), 1)).alias("stale"),
+                F.count(F.when(F.col("ok") & ~F.col("status").isin(HEALTHY_STATUS, "Failed", "Disabled", "Stale"),
+                               1)).alias("other")))
+    return per.withColumn("healthy_share", F.col("healthy") / F.col("messages"))

@@ -524,3 +524,23 @@ SELECT topic, COUNT(*) AS messages, COUNT(*) FILTER (WHERE ok) AS decoded, COUNT
        0::BIGINT AS skipped FROM known GROUP BY topic
 UNION ALL
 SELECT topic, COUNT(*), 0, 0, COUNT(*) FROM other GROUP BY topic"""
+
+
+def _health_ctes() -> str:
+    src = ("SELECT DISTINCT key, partition, \"offset\", \"timestamp\", value FROM feed_messages "
+           "WHERE topic = 'metro.dev.highway.realtime'")
+    ctes, last = decode_ctes(src, avro.SENSOR_READING, "h")
+    return ctes + f",\nh_msgs AS (SELECT * FROM {last})"
+
+
+SENSOR_HEALTH_DAILY_SQL = f"""WITH {_health_ctes()},
+t AS (SELECT COALESCE(link_id, TRY_CAST(decode(key) AS INTEGER)) AS lid,
+             to_timestamp(FLOOR(epoch("timestamp") / 86400) * 86400) AS day_start, ok, link_status FROM h_msgs)
+SELECT lid AS link_id, day_start, COUNT(*) AS messages, COUNT(*) FILTER (WHERE ok) AS decoded,
+       COUNT(*) FILTER (WHERE ok AND link_status = 'OK') AS healthy,
+       COUNT(*) FILTER (WHERE ok AND link_status = 'Failed') AS failed,
+       COUNT(*) FILTER (WHERE ok AND link_status = 'Disabled') AS disabled,
+       COUNT(*) FILTER (WHERE ok AND link_status = 'Stale') AS stale,
+       COUNT(*) FILTER (WHERE ok AND link_status NOT IN ('OK', 'Failed', 'Disabled', 'Stale')) AS other,
+       COUNT(*) FILTER (WHERE ok AND link_status = 'OK') / COUNT(*) AS healthy_share
+FROM t WHERE lid IS NOT NULL GROUP BY lid, day_start"""

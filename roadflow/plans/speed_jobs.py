@@ -124,6 +124,11 @@ def reading_status_profile(spark: SparkSession, folder: str) -> DataFrame:
     return readings.reading_status_profile(_t(spark, folder).feed_messages)
 
 
+def sensor_health_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and UTC day: messages, decodable readings and readings by status, and the healthy share."""
+    return readings.sensor_health_daily(_t(spark, folder).feed_messages)
+
+
 def top_talker_sensors(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     return readings.top_talkers(_t(spark, folder).feed_messages, n)
 

@@ -65,6 +65,7 @@ CASES = {
     "heavy_hitter_keys_approx": (archive_jobs.heavy_hitter_keys_approx, R.HEAVY_HITTER_KEYS_APPROX_SQL),
     "reading_times": (speed_jobs.reading_times, R.READING_TIMES_SQL),
     "records_from_json": (speed_jobs.records_from_json, R.RECORDS_FROM_JSON_SQL),
+    "sensor_health_daily": (speed_jobs.sensor_health_daily, R.SENSOR_HEALTH_DAILY_SQL),
     "quarantine_bad_messages": (archive_jobs.quarantine_bad_messages, R.QUARANTINE_BAD_MESSAGES_SQL),
     "land_feed_archive": (archive_jobs.land_feed_archive, R.LAND_FEED_ARCHIVE_SQL),
 }
