@@ -77,6 +77,7 @@ def healthy(readings: DataFrame) -> DataFrame:
 
 
 def healthy_readings(messages: DataFrame) -> DataFrame:
+    """Decodable readings whose status is exactly OK: partition, offset and the four fields."""
     return healthy(sensor_readings(messages)).select("partition", "offset", *READING_FIELDS)
 
 

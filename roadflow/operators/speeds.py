@@ -45,6 +45,7 @@ def taken_readings(messages: DataFrame, config: DataFrame, topic: str = feeds.HI
 
 
 def last_reading_per_batch(messages: DataFrame, config: DataFrame) -> DataFrame:
+    """Per sensor and batch, the last-arriving healthy located reading."""
     taken = attach_locations(taken_readings(messages, config), config)
     return taken.select("batch_id", F.col("link_id").alias("sensorId"), "lat", "lon", "partition", "offset",
                         "date_and_time", "speed")

@@ -18,10 +18,12 @@ def message_dedup(spark: SparkSession, folder: str, clean_dir: str | None = None
 
 
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing offset ranges per topic partition."""
     return archive.offset_gaps(Tables(spark, folder).feed_messages)
 
 
 def topic_message_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages, bytes and null payloads per topic and minute."""
     return archive.topic_message_rates(Tables(spark, folder).feed_messages)
 
 
@@ -39,38 +41,46 @@ def land_feed_archive(spark: SparkSession, folder: str, out_dir: str | None = No
 
 
 def heavy_hitter_keys_approx(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+    """Keys carrying at least 1% of the highway feed."""
     return archive.heavy_hitter_keys(Tables(spark, folder).feed_messages, share=share)
 
 
 def distinct_sensors_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct sensors per arrival minute."""
     return archive.distinct_sensors_per_minute(Tables(spark, folder).feed_messages)
 
 
 def speed_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Healthy located speeds in five-unit buckets."""
     t = Tables(spark, folder)
     return analytics.speed_histogram(t.feed_messages, t.highway_config)
 
 
 def speed_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate p50, p90, p99 speed per freeway."""
     t = Tables(spark, folder)
     return analytics.speed_quantiles(t.feed_messages, t.highway_config)
 
 
 def minute_speeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and minute of measurement: count, mean, min, max."""
     t = Tables(spark, folder)
     return analytics.minute_speeds(t.feed_messages, t.highway_config)
 
 
 def sliding_speeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor: mean over five-minute windows sliding by one minute."""
     t = Tables(spark, folder)
     return analytics.sliding_speeds(t.feed_messages, t.highway_config)
 
 
 def bus_route_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay per route and ten-minute window."""
     return transit.route_delays(transit.bus_reports(Tables(spark, folder).feed_messages))
 
 
 def bus_latest_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each bus's latest report by arrival."""
     return transit.bus_latest_status(Tables(spark, folder).feed_messages)
 
 
@@ -100,12 +110,14 @@ def inventory_upsert(spark: SparkSession, folder: str, table_dir: str | None = N
 
 
 def nearest_sensors(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """Three nearest other sensors of every sensor."""
     from ..operators.network import nearest_sensors as nearest
 
     return nearest(Tables(spark, folder).highway_config, k)
 
 
 def street_network_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected parts of the arterial street graph."""
     from ..operators.network import street_components
 
     return street_components(Tables(spark, folder).arterial_config)
@@ -121,6 +133,7 @@ def speed_forecast(spark: SparkSession, folder: str, cut: str = "2026-03-02 14:5
 
 
 def sensor_profile_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    """K-means clusters of per-sensor speed profiles over the hour."""
     from ..operators.models import profile_clusters
 
     t = Tables(spark, folder)

@@ -20,16 +20,19 @@ def _t(spark: SparkSession, folder: str) -> Tables:
 # --- inventory ---------------------------------------------------------------------
 
 def config_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest config_id of each inventory (one number per table)."""
     t = _t(spark, folder)
     return inventory.config_version(t.highway_config, "highway").unionByName(
         inventory.config_version(t.arterial_config, "arterial"))
 
 
 def latest_config(spark: SparkSession, folder: str) -> DataFrame:
+    """Highway inventory rows of the newest version, all columns."""
     return inventory.latest_config(_t(spark, folder).highway_config)
 
 
 def sensor_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (link_id, lat, lon) of the newest version."""
     return inventory.sensor_locations(_t(spark, folder).highway_config)
 
 
@@ -55,14 +58,17 @@ def sql_over_views(spark: SparkSession, folder: str, global_views: bool = False)
 
 
 def config_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors added, retired, moved or unchanged between the two newest versions."""
     return inventory.config_changes(_t(spark, folder).highway_config)
 
 
 def duplicate_sensor_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids listed at more than one place in the newest version."""
     return inventory.duplicate_sensor_locations(_t(spark, folder).highway_config)
 
 
 def sensor_location_history(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last version and version count of each (link_id, lat, lon)."""
     return inventory.sensor_location_history(_t(spark, folder).highway_config)
 
 
@@ -70,6 +76,7 @@ def sensor_location_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_select(spark: SparkSession, folder: str, environment: str = "dev", feed: str = "highway",
                 kind: str = "realtime", prefix: str = feeds.DEFAULT_PREFIX) -> DataFrame:
+    """Messages of one environment and feed, repeats dropped."""
     return feeds.feed_select(_t(spark, folder).feed_messages, environment, feed, kind, prefix)
 
 
@@ -81,34 +88,41 @@ def _decode_job(spark, folder, topic, layout, mode):
 
 def decode_sensor_readings(spark: SparkSession, folder: str, mode: str = "permissive",
                            layout: dict | str = avro.SENSOR_READING) -> DataFrame:
+    """Typed fields of dev highway reading payloads."""
     return _decode_job(spark, folder, feeds.HIGHWAY_REALTIME, layout, mode)
 
 
 def decode_sensor_inventory(spark: SparkSession, folder: str, mode: str = "permissive",
                             layout: dict | str = avro.SENSOR_INVENTORY) -> DataFrame:
+    """Typed fields of highway inventory payloads."""
     return _decode_job(spark, folder, feeds.HIGHWAY_INVENTORY, layout, mode)
 
 
 def decode_bus_realtime(spark: SparkSession, folder: str, mode: str = "permissive",
                         layout: dict | str = avro.BUS_REALTIME) -> DataFrame:
+    """Typed fields of bus report payloads."""
     return _decode_job(spark, folder, feeds.BUS_REALTIME, layout, mode)
 
 
 def decode_bus_inventory(spark: SparkSession, folder: str, mode: str = "permissive",
                          layout: dict | str = avro.BUS_INVENTORY) -> DataFrame:
+    """Typed fields of route inventory payloads."""
     return _decode_job(spark, folder, feeds.BUS_INVENTORY, layout, mode)
 
 
 def healthy_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Decodable dev highway readings with status exactly OK."""
     return readings.healthy_readings(_t(spark, folder).feed_messages)
 
 
 def located_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Healthy readings with every current location of their sensor."""
     t = _t(spark, folder)
     return readings.located_readings(t.feed_messages, t.highway_config)
 
 
 def unlocated_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Healthy readings whose sensor has no current location, per id."""
     t = _t(spark, folder)
     return readings.unlocated_readings(t.feed_messages, t.highway_config)
 
@@ -121,6 +135,7 @@ def reading_times(spark: SparkSession, folder: str, zone: str = "America/Los_Ang
 
 
 def reading_status_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings per sensor and status exactly as sent."""
     return readings.reading_status_profile(_t(spark, folder).feed_messages)
 
 
@@ -130,22 +145,27 @@ def sensor_health_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_talker_sensors(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ten ids sending the most readings."""
     return readings.top_talkers(_t(spark, folder).feed_messages, n)
 
 
 def speed_outliers(spark: SparkSession, folder: str, max_speed: float = 120.0) -> DataFrame:
+    """Healthy readings with NaN, negative or implausibly high speed."""
     return readings.speed_outliers(_t(spark, folder).feed_messages, max_speed)
 
 
 def late_readings(spark: SparkSession, folder: str, max_lag: int = 60) -> DataFrame:
+    """Readings arriving long after measurement or out of order."""
     return readings.late_readings(_t(spark, folder).feed_messages, max_lag)
 
 
 def sensor_outages(spark: SparkSession, folder: str, gap_seconds: int = 300) -> DataFrame:
+    """Silences longer than five minutes per sensor."""
     return readings.sensor_outages(_t(spark, folder).feed_messages, gap_seconds)
 
 
 def stale_sensors(spark: SparkSession, folder: str, silence: int = 300) -> DataFrame:
+    """Current sensors silent near the end of the feed."""
     t = _t(spark, folder)
     return readings.stale_sensors(t.feed_messages, t.highway_config, silence)
 
@@ -160,21 +180,25 @@ def batch_counts(spark: SparkSession, folder: str) -> DataFrame:
 # --- speeds ------------------------------------------------------------------------
 
 def last_reading_per_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's last-arriving reading per arrival second."""
     t = _t(spark, folder)
     return speeds.last_reading_per_batch(t.feed_messages, t.highway_config)
 
 
 def rolling_speed(spark: SparkSession, folder: str, window: int = speeds.WINDOW) -> DataFrame:
+    """Average of the last five taken readings, at every batch a sensor reports."""
     t = _t(spark, folder)
     return speeds.rolling_speed(t.feed_messages, t.highway_config, window)
 
 
 def speed_snapshots(spark: SparkSession, folder: str, window: int = speeds.WINDOW) -> DataFrame:
+    """Every known sensor's record after every non-empty batch."""
     t = _t(spark, folder)
     return speeds.speed_snapshots(t.feed_messages, t.highway_config, window)
 
 
 def current_speeds(spark: SparkSession, folder: str, window: int = speeds.WINDOW) -> DataFrame:
+    """Each sensor's smoothed speed and location after the whole feed."""
     t = _t(spark, folder)
     return speeds.current_speeds(t.feed_messages, t.highway_config, window)
 
@@ -186,11 +210,13 @@ def prod_current_speeds(spark: SparkSession, folder: str, window: int = speeds.W
 
 
 def speed_records(spark: SparkSession, folder: str, as_of: str = "2026-03-02 14:30:00") -> DataFrame:
+    """The records as of a given time."""
     t = _t(spark, folder)
     return speeds.speed_records(t.feed_messages, t.highway_config, as_of)
 
 
 def freeway_speeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean current speed per freeway and direction."""
     t = _t(spark, folder)
     return speeds.freeway_speeds(t.feed_messages, t.highway_config)
 

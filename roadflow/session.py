@@ -64,9 +64,11 @@ def is_local_path(path: str) -> bool:
 
 
 def local_path(path: str) -> str:
+    """The file-system path of a ``file:`` URI (other paths unchanged)."""
     return path[len("file:"):] if path.startswith("file:") else path
 
 
 def ensure_dir(path: str) -> None:
+    """Create a local folder (and parents) if missing; remote stores need none."""
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)

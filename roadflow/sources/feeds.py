@@ -42,6 +42,7 @@ def topic_name(environment: str, feed: str, kind: str, prefix: str = DEFAULT_PRE
 
 
 def all_topics(prefix: str = DEFAULT_PREFIX) -> list[str]:
+    """Every known topic name for the prefix."""
     return [topic_name(env, feed, kind, prefix)
             for env in ENVIRONMENTS for feed, kinds in FEED_KINDS.items() for kind in kinds]
 
@@ -84,4 +85,5 @@ def batch_id(timestamp: Column | str = "timestamp") -> Column:
 
 
 def payload_size(value: Column | str = "value") -> Column:
+    """Payload length in bytes (null for a null payload)."""
     return F.octet_length(F.col(value) if isinstance(value, str) else value)

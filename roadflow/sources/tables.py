@@ -14,6 +14,7 @@ TABLES = (
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a named table's parquet data inside a folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

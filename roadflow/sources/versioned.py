@@ -42,6 +42,7 @@ def next_version_path(spark: SparkSession, base: str) -> str:
 
 
 def mark_committed(spark: SparkSession, path: str) -> None:
+    """Write the commit marker of a finished version folder."""
     fs, p = _fs(spark, path)
     fs.create(spark._jvm.org.apache.hadoop.fs.Path(p, MARKER), True).close()
 
