@@ -88,3 +88,25 @@ def test_live_job_matches_by_hand(spark, feed, tmp_path, slice_seconds):
     assert _rows(job.records()) == expected_rows()
     latest = sorted((r.batch_id, r.sensorId, r.speed) for r in job.latest_table().collect())
     assert latest == [(T0 + 70, 10, 50.0), (T0 + 70, 20, 45.0)]
+
+
+def test_live_job_with_seconds_cut_across_micro_batches(spark, feed, tmp_path):
+    """Micro-batches that end inside a second: held seconds are published once complete."""
+    msgs, cfg = feed
+    base = str(tmp_path)
+    rows = msgs.orderBy("offset").collect()
+    jvm = spark._jvm
+    Path = jvm.org.apache.hadoop.fs.Path
+    fs = Path(base).getFileSystem(spark._jsc.hadoopConfiguration())
+    stamp = int(jvm.java.lang.System.currentTimeMillis())
+    for i in range(0, len(rows), 2):  # two messages per file, so files cut through seconds
+        target = f"{base}/cut/part-{i:04d}"
+        spark.createDataFrame(rows[i:i + 2], msgs.schema).coalesce(1).write.parquet(target)
+        for st in fs.listStatus(Path(target)):
+            fs.setTimes(st.getPath(), stamp + 1000 * i, -1)
+    locations = common.pin_locations(cfg, f"{base}/pinned")
+    job = SnapshotJob(spark, f"{base}/tables", locations, hold_seconds=1)
+    src = stream.stream_source(spark, ["metro.dev.highway.realtime"], path=f"{base}/cut/part-*")
+    common.run_until_caught_up(src.writeStream.foreachBatch(job).option("checkpointLocation", f"{base}/cp"))
+    last = max(r[0] for r in expected_rows())
+    assert _rows(job.records()) == [r for r in expected_rows() if r[0] < last]
