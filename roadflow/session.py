@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -58,6 +58,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{base}/{job}/{uuid.uuid4().hex}"
 
 
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to the cluster's shared folder and read back.
+
+    Later steps then read files that outlive any executor instead of repeating the work.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def is_local_path(path: str) -> bool:
     """True for plain file-system paths, which may be listed with ``os``."""
     return "://" not in path or path.startswith("file:")
