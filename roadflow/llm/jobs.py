@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from roadflow.llm import exact_dedup, line_dedup, mixing, near_dedup
+from roadflow.llm import bpe, exact_dedup, line_dedup, mixing, near_dedup, perplexity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +30,21 @@ def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document, at a similarity of 0.75 over five-word shingles."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes they decode to."""
+    return token_digests(bpe.decoded(bpe.encoded(_table(spark, folder, "documents"))))
+
+
+def token_digests(rows: DataFrame) -> DataFrame:
+    """doc_id, n_tokens, and SHA-256 in hex of the ids in decimal, joined by commas, and of the decoded bytes."""
+    return rows.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Word statistics and the perplexity verdict on every document."""
+    return perplexity.quality(_table(spark, folder, "documents"))

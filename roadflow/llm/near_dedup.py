@@ -17,10 +17,10 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from roadflow.llm.words import lower_words, window_hashes
 from roadflow.operators.components import connected_components
 from roadflow.session import staged
 
@@ -33,8 +33,6 @@ MIN_DEPTH = 2
 NEIGHBOURS = 3
 
 _MULTIPLY = (np.random.default_rng(7).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
-_STEP = np.uint64(0x9E3779B97F4A7C15)
-_MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -42,16 +40,8 @@ def shingles(text: str | None) -> np.ndarray:
 
     Fewer than five words are one shingle; no words, none. Words part at ASCII white space.
     """
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    hashed = pd.util.hash_array(np.array(words, dtype=object), categorize=False)
-    width = min(SHINGLE, len(words))
-    total = np.full(len(words) - width + 1, width, np.uint64)
-    for k in range(width):
-        total = total * _STEP + hashed[k:len(hashed) - width + 1 + k]
-        total ^= total >> np.uint64(29)
-    return np.unique(total * _MIX)
+    words = lower_words(text)
+    return np.unique(window_hashes(words, min(SHINGLE, len(words))))
 
 
 def minhashes(items: np.ndarray) -> np.ndarray:
