@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from roadflow.llm import bpe, exact_dedup, line_dedup, mixing, near_dedup, perplexity
+from roadflow.llm import bpe, exact_dedup, hidden_markov, line_dedup, mixing, near_dedup, perplexity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +48,9 @@ def token_digests(rows: DataFrame) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word statistics and the perplexity verdict on every document."""
     return perplexity.quality(_table(spark, folder, "documents"))
+
+
+def language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a language model learnt from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return hidden_markov.language_model_scores(_table(spark, folder, "documents"), held_out)
