@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from roadflow.llm import bpe, exact_dedup, hidden_markov, line_dedup, mixing, near_dedup, perplexity
+from roadflow.llm import (bpe, exact_dedup, hidden_markov, line_dedup, mixing, near_dedup, page_text, perplexity,
+                          toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +55,15 @@ def language_model(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability under a language model learnt from four fifths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     return hidden_markov.language_model_scores(_table(spark, folder, "documents"), held_out)
+
+
+def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learnt from the labels of four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scores = toxicity.toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "distance")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.main_texts(_table(spark, folder, "pages"))
