@@ -232,7 +232,7 @@ def _slices(b: _Batch, start, length, ok):
 
 def _read_bytes(b: _Batch, pos, ok):
     length, start, ok = _read_long(b, pos, ok)
-    ok = ok & (length >= 0) & (start + length <= b.end)
+    ok = ok & (length >= 0) & (length <= b.end - start)  # no sum: a length near 2**63 would overflow
     return (start, length), start + (length * ok), ok
 
 

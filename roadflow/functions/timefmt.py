@@ -8,18 +8,28 @@ from pyspark.sql import functions as F
 TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
+# Epoch seconds of the years 1 to 9999, which timestamps and their text can hold.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def representable(seconds: Column | str) -> Column:
+    """Epoch seconds, or null outside the years 1 to 9999."""
+    s = _col(seconds)
+    return F.when(s.between(FIRST_SECOND, LAST_SECOND), s)
+
+
 def epoch_wall_clock(seconds: Column | str, zone: str = "UTC") -> Column:
     """Wall-clock time (TIMESTAMP_NTZ) of an epoch-seconds instant in ``zone``.
 
     Seconds are added to the zone-free epoch, so the session zone plays no
-    part; ``convert_timezone`` then applies the zone's offset and daylight
+    part; times outside the years 1 to 9999 are null. ``convert_timezone`` then applies the zone's offset and daylight
     saving for that instant.
     """
-    utc = F.timestamp_add("SECOND", _col(seconds), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+    utc = F.timestamp_add("SECOND", representable(seconds), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
     if zone.upper() == "UTC":
         return utc
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
@@ -43,7 +53,7 @@ def floor_time(ts: Column | str, seconds: int) -> Column:
 
 def floor_epoch(seconds_col: Column | str, width: int) -> Column:
     """Start (as a timestamp) of the ``width``-second window holding epoch seconds."""
-    s = _col(seconds_col)
+    s = representable(seconds_col)
     return F.timestamp_seconds(s - F.pmod(s, F.lit(width)))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.timefmt import floor_epoch
+from ..functions.timefmt import floor_epoch, representable
 from .inventory import latest_config
 from .joins import broadcast_if_small
 from .readings import attach_locations, healthy, only_located, sensor_readings
@@ -71,7 +71,7 @@ def sliding_speeds(messages: DataFrame, config: DataFrame, length: str = "5 minu
                    slide: str = "1 minute") -> DataFrame:
     """Per sensor: mean speed over windows of measurement time of ``length`` every ``slide``."""
     one = measured_once(messages, config)
-    win = F.window(F.timestamp_seconds("date_and_time"), length, slide)
+    win = F.window(F.timestamp_seconds(representable("date_and_time")), length, slide)
     per = (one.groupBy("link_id", win.alias("w"))
            .agg(F.count("*").alias("readings"), F.avg("speed").alias("avg_speed")))
     return attach_locations(per, config).select(

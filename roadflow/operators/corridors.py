@@ -134,7 +134,7 @@ def street_name_variants(config: DataFrame) -> DataFrame:
     having two or more raw spellings, across all versions and both name columns."""
     names = config.select(F.col("onstreet").alias("name")).unionAll(config.select(F.col("fromstreet").alias("name")))
     names = names.where(F.col("name").isNotNull())
-    norm = F.upper(F.regexp_replace(F.trim(F.col("name")), r"\s+", " "))
+    norm = F.upper(F.trim(F.regexp_replace("name", r"\s+", " ")))
     per_raw = names.groupBy("name").agg(F.count("*").alias("n")).withColumn("normalized", norm)
     return (per_raw.groupBy("normalized")
             .agg(F.array_sort(F.collect_list("name")).alias("variants"), F.sum("n").alias("rows"))

@@ -39,7 +39,7 @@ def forecast_features(speeds: DataFrame, cuts_s: list[int], memory_s: int = 1200
     feats = per.groupBy("link_id", "cut_us").agg(
         F.avg(recent).alias("m10"),
         F.percentile_approx(recent, 0.5, 1000).alias("med10"),
-        F.avg(F.when(age > 600_000_000, F.col("speed"))).alias("prev10"),
+        F.avg(F.when((age > 600_000_000) & (age <= 1_200_000_000), F.col("speed"))).alias("prev10"),
         F.max_by("speed", F.struct("t_us", "partition", "offset")).alias("last"))
     return (feats.withColumn("m10", F.coalesce("m10", "last")).withColumn("med10", F.coalesce("med10", "m10"))
             .withColumn("prev10", F.coalesce("prev10", "m10")))
@@ -85,7 +85,7 @@ def speed_forecast(messages: DataFrame, config: DataFrame, cut: str = "2026-03-0
     hold_cuts = [c for c in train_cuts if c not in fit_cuts]
     speeds = usable_speeds(messages, config)
     before = speeds.where(F.col("t_us") < cut_s * 1_000_000).persist()
-    feats = forecast_features(before, train_cuts + [cut_s]).persist()
+    feats = forecast_features(before, train_cuts).persist()
     examples = feats.join(forecast_targets(before, train_cuts, horizon_s), ["link_id", "cut_us"]).persist()
 
     def pipeline():
@@ -113,7 +113,8 @@ def speed_forecast(messages: DataFrame, config: DataFrame, cut: str = "2026-03-0
         spark.createDataFrame([(choice, float(scores.get(choice, float("nan"))))], "choice string, holdout_mae double") \
             .coalesce(1).write.mode("errorifexists").json(f"{target}/choice")
         mark_committed(spark, target)
-    now = feats.where(F.col("cut_us") == cut_s * 1_000_000)
+    # The whole history counts here: a sensor that has long been silent still has a last reading.
+    now = forecast_features(before, [cut_s], memory_s=cut_s)
     # Sensors with readings on both sides of the cut.
     after = speeds.where(F.col("t_us") >= cut_s * 1_000_000).select("link_id").distinct()
     now = now.join(after, "link_id", "left_semi")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import EARTH_RADIUS_KM, haversine_km
+from .components import connected_components
 from .inventory import latest_config, sensor_locations
 
 
@@ -76,35 +77,16 @@ def nearest_sensors(config: DataFrame, k: int = 3, first_cell_km: float = 1.0, g
                       "distance_km")
 
 
-def street_components(config: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def street_components(config: DataFrame) -> DataFrame:
     """Connected parts of the street graph of the newest arterial configuration.
 
     Nodes are street names (exact text); each row links its onstreet and
-    fromstreet. Labels start as the node's own name and repeatedly take the
-    smallest label among neighbours, until no label changes; the final label
-    is the smallest name in the part. Lineage is cut by checkpointing each
-    round to the session's shared folder.
+    fromstreet. A part is named by the smallest street name in it.
     """
-    from ..session import shared_dir
-
-    shared_dir(config.sparkSession)
     rows = latest_config(config)
-    nodes = (rows.select(F.col("onstreet").alias("street"))
-             .unionByName(rows.where(F.col("fromstreet").isNotNull()).select(F.col("fromstreet").alias("street")))
-             .distinct())
-    links = rows.where(F.col("fromstreet").isNotNull()).select(F.col("onstreet").alias("a"), F.col("fromstreet").alias("b"))
-    edges = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct() \
-        .where(F.col("a") != F.col("b")).checkpoint()
-    labels = nodes.select("street", F.col("street").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = (edges.join(labels.withColumnRenamed("street", "b"), "b")
-                   .groupBy(F.col("a").alias("street")).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered, "street", "left")
-                   .select("street", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.coalesce(F.col("offer") < F.col("label"), F.lit(False))).alias("changed"))
-                   .checkpoint())
-        labels = updated.select("street", "label")
-        if updated.where("changed").isEmpty():
-            break
+    links = rows.select(F.col("onstreet").alias("a"), F.col("fromstreet").alias("b"))
+    streets = links.select(F.explode(F.array("a", "b")).alias("street")).where("street is not null").distinct()
+    parts = connected_components(links).withColumnRenamed("node", "street")
+    labels = streets.join(parts, "street", "left").select("street", F.coalesce("component", "street").alias("label"))
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     return labels.join(sizes, "label").select("street", F.col("label").alias("component"), "size")

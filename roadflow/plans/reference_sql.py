@@ -378,7 +378,7 @@ FROM ends e LEFT JOIN per USING (request_id)"""
 
 STREET_NAME_VARIANTS_SQL = """WITH names AS (SELECT onstreet AS name FROM arterial_config UNION ALL SELECT fromstreet FROM arterial_config),
 n AS (SELECT name, COUNT(*) AS c FROM names WHERE name IS NOT NULL GROUP BY name)
-SELECT upper(regexp_replace(trim(name), '\\s+', ' ', 'g')) AS normalized, list_sort(list(name)) AS variants, SUM(c) AS rows
+SELECT upper(trim(regexp_replace(name, '\\s+', ' ', 'g'))) AS normalized, list_sort(list(name)) AS variants, SUM(c) AS rows
 FROM n GROUP BY 1 HAVING COUNT(*) >= 2"""
 
 # --- arterial ----------------------------------------------------------------------

@@ -37,12 +37,15 @@ def build_session(master: str | None = None, app_name: str = "roadflow",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``. When the session has none (a laptop or
-    a test), one is made under the system temporary folder and recorded in the
-    session so that every later job of this session uses the same place.
+    Read from ``spark.checkpoint.dir``. When a local session has none, one is made
+    under the system temporary folder and recorded in the session so that every
+    later job uses the same place. On a cluster, executors would not see such a
+    folder, so the setting is required there.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         import tempfile
 
         current = tempfile.mkdtemp(prefix="roadflow-")
