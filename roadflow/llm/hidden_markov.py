@@ -25,11 +25,15 @@ from roadflow.session import staged
 STATES, FREQUENT, CLASSES = 8, 1 << 16, 512
 #: Tokens of a training block: longer texts train as several blocks, so that a task's memory is bounded.
 BLOCK = 256
+#: Training blocks worked on side by side.
+TOGETHER = 1024
 #: Distinct words that a task counts before it passes them on.
 _COUNTED = 500_000
 #: The end of a text, counted as a token. No word is empty.
 END = b""
 
+_ONES = np.ones((STATES, 1))
+
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def flushed() -> pa.RecordBatch:
@@ -82,10 +86,10 @@ class Hmm:
         going = np.searchsorted(-sizes, -np.arange(sizes[0] if len(sizes) else 0), side="left")  # sequences longer than t
         total, state = np.zeros(len(sizes)), np.tile(self.start, (len(sizes), 1))
         for t, n in enumerate(going.tolist()):
-            state = (state[:n] @ self.step if t else state[:n]) * self.emit[symbols[starts[:n] + t]]
-            scale = state.sum(axis=1)
-            total[:n] += np.log10(scale)
-            state /= scale[:, None]
+            state = (state[:n] @ self.step if t else state[:n]) * self.emit.take(symbols.take(starts[:n] + t), axis=0)
+            scale = state @ _ONES
+            total[:n] += np.log10(scale[:, 0])
+            state /= scale
         out = np.empty(len(sizes))
         out[order] = total
         return out
@@ -95,26 +99,28 @@ class Hmm:
         order = np.argsort(-sizes, kind="stable")
         starts, sizes = starts[order], sizes[order]
         going = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left").tolist()
-        forward, scales, seen = [], [], []
+        forward, scales, seen, drawn = [], [], [], []
         state = np.tile(self.start, (len(sizes), 1))
         for t, n in enumerate(going):
-            seen.append(symbols[starts[:n] + t])
-            state = (state[:n] @ self.step if t else state) * self.emit[seen[-1]]
-            scales.append(state.sum(axis=1, keepdims=True))
+            seen.append(symbols.take(starts[:n] + t))
+            drawn.append(self.emit.take(seen[-1], axis=0))
+            state = (state[:n] @ self.step if t else state) * drawn[-1]
+            scales.append(state @ _ONES)
             state = state / scales[-1]
             forward.append(state)
         moves, back, posterior = np.zeros_like(self.step), np.ones((0, STATES)), [np.empty(0)] * len(going)
         for t in range(len(going) - 1, -1, -1):
             n, later = going[t], len(back)
             now = np.ones((n, STATES))
-            if later:
-                ahead = self.emit[seen[t + 1]] * back / scales[t + 1]
+            if later:  # drawn still ends with what step t + 1 emitted
+                ahead = drawn.pop() * back
+                ahead /= scales[t + 1]
                 moves += self.step * (forward[t][:later].T @ ahead)
                 now[:later] = ahead @ self.step.T
             back = now
             posterior[t] = forward[t] * back
-        flat, weights = np.concatenate(seen), np.concatenate(posterior)
-        emitted = np.stack([np.bincount(flat, weights[:, s], len(self.emit)) for s in range(STATES)], axis=1)
+        flat, weights = np.concatenate(seen), np.concatenate(posterior).T.copy()
+        emitted = np.stack([np.bincount(flat, w, len(self.emit)) for w in weights], axis=1)
         return posterior[0].sum(axis=0), moves, emitted
 
 
@@ -160,8 +166,8 @@ def _improved(model: Hmm, texts: DataFrame) -> Hmm:
         total = np.zeros((size + STATES + 1, STATES))
         for batch in batches:
             flat, starts, sizes = _blocks(batch.column("symbols"), BLOCK)
-            for at in range(0, len(sizes), 2048):
-                begun, moved, emitted = hmm.expected_counts(flat, starts[at:at + 2048], sizes[at:at + 2048])
+            for at in range(0, len(sizes), TOGETHER):
+                begun, moved, emitted = hmm.expected_counts(flat, starts[at:at + TOGETHER], sizes[at:at + TOGETHER])
                 total[:size] += emitted
                 total[size:-1] += moved
                 total[-1] += begun
