@@ -92,7 +92,7 @@ def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(entries, pa.int64()), pa.array(roots, pa.int64())], ["entry", "root"])
 
 
-def exact_copies(docs: DataFrame, bucket_bytes: int = 64 << 20) -> DataFrame:
+def exact_copies(docs: DataFrame, bucket_bytes: int = 16 << 20) -> DataFrame:
     """The group of equal texts of every document: doc_id, keep_id, group_size, kept, text_sha256.
 
     Texts are equal when identical after deleting ASCII white space; null counts as empty. The row with
@@ -115,8 +115,9 @@ def exact_copies(docs: DataFrame, bucket_bytes: int = 64 << 20) -> DataFrame:
              .select("bucket", "key", "entry", "body").repartition("bucket").sortWithinPartitions("bucket", "key", "entry"))
     roots = staged(owned.select("key", "entry", "body").mapInArrow(_chained, "entry long, root long"), "exact_dedup")
 
-    members = entries.select("doc_id", "n_chars", "text_sha256", "entry").join(roots, "entry")
-    best = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), F.col("doc_id").alias("keep_id")))
-    groups = members.groupBy("root").agg(best["keep_id"].alias("keep_id"), F.count("*").alias("group_size"))
-    return members.join(groups, "root").select(
+    # an entry has at most a batch of rows, so neither step brings the rows of a large group together
+    best = F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), F.col("doc_id").alias("keep_id"))
+    summed = entries.groupBy("entry").agg(F.min(best).alias("best"), F.count("*").alias("n")).join(roots, "entry")
+    groups = summed.groupBy("root").agg(F.min("best")["keep_id"].alias("keep_id"), F.sum("n").alias("group_size"))
+    return entries.select("doc_id", "text_sha256", "entry").join(roots.join(groups, "root"), "entry").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
