@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 _NONE = np.int64(1) << 62
 #: Characters split at once, tree nodes worked on at once, and pieces remembered: bounds on a task's memory.
-_BLOCK, _NODES, _REMEMBERED = 1 << 20, 1 << 21, 500_000
+_BLOCK, _NODES, _REMEMBERED = 1 << 20, 1 << 21, 200_000
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -134,17 +134,16 @@ def encoded(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _bpe(shared.value)
         for batch in batches:
-            out, block, size = [], [], 0
-            for text in batch.column("text"):
+            first, block, size = 0, [], 0
+            for k, text in enumerate(batch.column("text"), 1):
                 block.append(text.as_py() or "")
                 size += len(block[-1])
-                if size > _BLOCK:
-                    out += bpe.encode(block)
-                    block, size = [], 0
-            out += bpe.encode(block) if block else []
-            ends = np.concatenate([[0], np.cumsum([len(x) // 4 for x in out])]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(out), "<i4")))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), ids], ["doc_id", "ids"])
+                if size > _BLOCK or k == batch.num_rows:
+                    out = bpe.encode(block)
+                    ends = np.concatenate([[0], np.cumsum([len(x) // 4 for x in out])]).astype(np.int32)
+                    ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(out), "<i4")))
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id")[first:k].cast(pa.int64()), ids], ["doc_id", "ids"])
+                    first, block, size = k, [], 0
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
 

@@ -202,7 +202,7 @@ def language_model_scores(docs: DataFrame, held_out: Column, passes: int = 6) ->
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in (b.slice(at, 2000) for b in batches for at in range(0, b.num_rows, 2000)):
             found = [shared.value.symbols(text.as_py()) for text in batch.column("text")]
             ends = np.cumsum([0, *(len(s) for s, _ in found)]).astype(np.int32)
             flat = np.concatenate([s for s, _ in found]) if found else np.empty(0, np.int32)
