@@ -31,6 +31,8 @@ TREES, DEPTH = 14, 6
 MIN_DEPTH = 2
 #: Nearest neighbours taken on each side, in documents or, later, in components.
 NEIGHBOURS = 3
+#: Most ids (16 MB of them) that are sent to all tasks to pick the texts of; more are joined by a shuffle.
+SENT_IDS = 2_000_000
 
 _MULTIPLY = (np.random.default_rng(7).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
 
@@ -167,7 +169,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     whole = signed.where("doc_id is not null and set_key is not null")
     first = whole.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     sets = staged(_with_company(whole.join(first, "set_key").where("doc_id = first_id").select("doc_id", "n_shingles", "minhashes", "sketch")), "near_dedup")
-    texts = staged(docs.select("doc_id", "text").join(sets.select("doc_id"), "doc_id", "left_semi"), "near_dedup")
+    ids = sets.select("doc_id")
+    if ids.count() <= SENT_IDS:  # then only these texts are ever shuffled
+        ids = F.broadcast(ids)
+    texts = staged(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), "near_dedup")
 
     components = sets.select("doc_id", F.col("doc_id").alias("component")).limit(0)
     checked = None
