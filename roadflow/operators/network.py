@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import EARTH_RADIUS_KM, haversine_km
+from ..session import staged
 from .components import connected_components
 from .inventory import latest_config, sensor_locations
 
@@ -20,7 +21,8 @@ def _unit_xyz(prefix: str = "") -> list:
             (r * F.sin(lat)).alias(f"{prefix}z")]
 
 
-def nearest_sensors(config: DataFrame, k: int = 3, first_cell_km: float = 1.0, growth: float = 4.0) -> DataFrame:
+def nearest_sensors(config: DataFrame, k: int = 3, first_cell_km: float = 1.0, growth: float = 4.0,
+                    crowded: int = 200) -> DataFrame:
     """For every current sensor, its ``k`` nearest sensors with another link_id.
 
     Sensors are bucketed in a 3-D grid of cubes of side ``c`` km; each
@@ -29,12 +31,19 @@ def nearest_sensors(config: DataFrame, k: int = 3, first_cell_km: float = 1.0, g
     than ``c`` km away in straight line, so a sensor whose k-th candidate is
     within ``c`` is final, ties included. The rest retry with larger cubes; once
     a cube spans the globe every sensor is final (with fewer than ``k`` when
-    fewer exist). Rank ties go to the smaller (link_id, lat, lon).
+    fewer exist). Where sensors are dense the first cubes are smaller than
+    ``first_cell_km``, so that none holds more than ``crowded`` sensors. Rank
+    ties go to the smaller (link_id, lat, lon).
     """
-    pts = sensor_locations(config).select("link_id", "lat", "lon", *_unit_xyz()).persist()
+    pts = staged(sensor_locations(config).select("link_id", "lat", "lon", *_unit_xyz()), "nearest")
     pending = pts
     done: list[DataFrame] = []
     cell = first_cell_km
+    while cell > 0.001:  # sensors within a metre of each other can't be told apart by cubes
+        cubes = pts.groupBy(*(F.floor(F.col(c) / cell) for c in "xyz")).count()
+        if (cubes.agg(F.max("count")).first()[0] or 0) <= crowded:
+            break
+        cell /= growth
     offsets = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(m).alias("m"))
                         for i in (-1, 0, 1) for j in (-1, 0, 1) for m in (-1, 0, 1)])
     while True:
@@ -56,16 +65,16 @@ def nearest_sensors(config: DataFrame, k: int = 3, first_cell_km: float = 1.0, g
             F.sqrt((F.col("x") - F.col("nx")) ** 2 + (F.col("y") - F.col("ny")) ** 2
                    + (F.col("z") - F.col("nz")) ** 2).alias("chord"))
         w = Window.partitionBy("link_id", "lat", "lon").orderBy("distance_km", "n_id", "n_lat", "n_lon")
-        ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+        ranked = staged(pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k), "nearest")
         status = ranked.groupBy("link_id", "lat", "lon").agg(
             F.count("*").alias("found"), F.max("chord").alias("kth"))
         final_keys = status if last_round else status.where(
             (F.col("found") >= k) & (F.col("kth") <= cell))
-        final_keys = final_keys.select("link_id", "lat", "lon").persist()
+        final_keys = final_keys.select("link_id", "lat", "lon")
         done.append(ranked.join(final_keys, ["link_id", "lat", "lon"], "left_semi"))
         if last_round:
             break
-        pending = pending.join(final_keys, ["link_id", "lat", "lon"], "left_anti").persist()
+        pending = staged(pending.join(final_keys, ["link_id", "lat", "lon"], "left_anti"), "nearest")
         if pending.isEmpty():
             break
         cell *= growth

@@ -86,9 +86,12 @@ def speed_snapshots(messages: DataFrame, config: DataFrame, window: int = WINDOW
     batches = raw_batches(messages)
     last_batch = batches.select(F.max("batch_id")).scalar()
     upto = F.coalesce(F.col("next_batch") - 1, last_batch)
-    spread = rolled.select(
-        "link_id", "date_and_time", "speed_avg",
-        F.explode(F.sequence(F.col("batch_id"), upto)).alias("batch_id"))
+    # hours first, then the seconds inside each: no row holds more than an hour, however long a sensor is silent
+    hours = rolled.select(
+        "link_id", "date_and_time", "speed_avg", "batch_id", upto.alias("upto"),
+        F.explode(F.sequence(F.floor(F.col("batch_id") / 3600), F.floor(upto / 3600))).alias("hour"))
+    seconds = F.sequence(F.greatest("batch_id", F.col("hour") * 3600), F.least("upto", F.col("hour") * 3600 + 3599))
+    spread = hours.select("link_id", "date_and_time", "speed_avg", F.explode(seconds).alias("batch_id"))
     held = spread.join(batches, "batch_id", "inner")
     return attach_locations(held, config).select(
         "batch_id", epoch_text("date_and_time").alias("date_and_time"),
@@ -99,16 +102,17 @@ def speeds_as_of(messages: DataFrame, config: DataFrame, last_batch=None, window
                  with_batch: bool = False, topic: str = feeds.HIGHWAY_REALTIME) -> DataFrame:
     """Each sensor's record after the last batch not later than ``last_batch`` (all when None).
 
-    The window output is already partitioned by link_id, so taking each id's
-    last row needs no further shuffle.
+    Only each id's last ``window`` taken batches matter; Spark drops the older
+    ones before it shuffles by id.
     """
     taken = taken_readings(messages, config, topic)
     if last_batch is not None:
         taken = taken.where(F.col("batch_id") <= F.lit(last_batch))
-    rolled = rolled_speeds(taken, window)
-    latest = (rolled.groupBy("link_id")
-              .agg(F.max_by(F.struct("batch_id", "date_and_time", "speed_avg"), "batch_id").alias("r"))
-              .select("link_id", "r.batch_id", "r.date_and_time", "r.speed_avg"))
+    newest_first = Window.partitionBy("link_id").orderBy(F.desc("batch_id"))
+    last = taken.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= window)
+    latest = (last.groupBy("link_id")
+              .agg(F.max(F.struct("batch_id", "date_and_time")).alias("r"), F.avg("speed").alias("speed_avg"))
+              .select("link_id", "r.batch_id", "r.date_and_time", "speed_avg"))
     cols = [epoch_text("date_and_time").alias("date_and_time"), F.col("link_id").alias("sensorId"),
             "lat", "lon", F.col("speed_avg").alias("speed")]
     if with_batch:

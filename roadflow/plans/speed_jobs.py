@@ -36,12 +36,12 @@ def sensor_locations(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.sensor_locations(_t(spark, folder).highway_config)
 
 
-def sql_over_views(spark: SparkSession, folder: str, global_views: bool = False) -> DataFrame:
-    """Newest sensor locations through Spark SQL over named views.
+def sql_over_views(spark: SparkSession, folder: str, global_views: bool = False, version: int | None = None) -> DataFrame:
+    """Sensor locations of one inventory version, by default the newest, through Spark SQL over named views.
 
     The inventory is registered as a session view (or a global one, visible to
-    other sessions of the application) and queried with a bound parameter for
-    the version column's lower limit, so no value is spliced into SQL text.
+    other sessions of the application) and queried with ``version`` as a bound
+    parameter, so no value is spliced into SQL text.
     """
     config = _t(spark, folder).highway_config
     if global_views:
@@ -52,9 +52,9 @@ def sql_over_views(spark: SparkSession, folder: str, global_views: bool = False)
         name = "highway_config"
     return spark.sql(
         f"SELECT DISTINCT link_id, lat, lon FROM {name} "
-        f"WHERE config_id = (SELECT MAX(config_id) FROM {name}) AND config_id >= :min_version "
+        f"WHERE config_id = COALESCE(:version, (SELECT MAX(config_id) FROM {name})) "
         "AND link_id IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL",
-        args={"min_version": 0})
+        args={"version": version})
 
 
 def config_changes(spark: SparkSession, folder: str) -> DataFrame:

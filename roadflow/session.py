@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,19 +68,3 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     path = run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def is_local_path(path: str) -> bool:
-    """True for plain file-system paths, which may be listed with ``os``."""
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    """The file-system path of a ``file:`` URI (other paths unchanged)."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    """Create a local folder (and parents) if missing; remote stores need none."""
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)

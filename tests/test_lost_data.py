@@ -15,6 +15,8 @@ from roadflow.sources import stream
 from roadflow.sources.jdbc import EpochAppendSink
 from roadflow.streaming import common
 
+from . import avro_writer
+
 
 def _messages(spark, path, rows):
     at = dt.datetime(2026, 3, 2, 14, 0)
@@ -31,6 +33,17 @@ def test_a_lagging_log_partition_loses_nothing_across_a_restart(spark, tmp_path)
     assert sorted((r.partition, r.offset) for r in got.collect()) == [(0, 1), (0, 2), (1, 1), (1, 2)]
 
 
+def test_the_live_job_takes_a_stream_an_inventory_and_a_trigger(spark, tmp_path):
+    reading = lambda speed: avro_writer.write(avro.SENSOR_READING, {"link_id": 7, "link_status": "OK", "date_and_time": 100, "speed": speed})
+    at = dt.datetime(2026, 3, 2, 14, 0)
+    rows = [(None, bytearray(reading(float(k))), "t", 0, k, at + dt.timedelta(seconds=k), 1) for k in (1, 3)]
+    spark.createDataFrame(rows, stream.MESSAGE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "in"))
+    config = spark.createDataFrame([(1, 7, 34.0, -118.0)], "config_id int, link_id int, lat double, lon double")
+    job = stream_jobs.run_snapshot_job(spark, None, str(tmp_path / "job"), messages=stream.file_stream(spark, str(tmp_path / "in")),
+                                       config=config, trigger={"once": True})
+    assert [(r.sensorId, r.speed) for r in job.records().orderBy("batch_id").collect()] == [(7, 1.0), (7, 2.0)]
+
+
 def test_a_huge_declared_length_is_malformed(spark):
     length = b"\xfe" + b"\xff" * 8 + b"\x01"  # 2 ** 63 - 1 as a zig-zag varint
     rows = spark.createDataFrame([(1, bytearray(b"\x02")), (2, bytearray(b"\x02" + length + b"OK"))], "id int, value binary").coalesce(1)
