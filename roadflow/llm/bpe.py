@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 _NONE = np.int64(1) << 62
 #: Characters split at once, tree nodes worked on at once, and pieces remembered: bounds on a task's memory.
-_BLOCK, _NODES, _REMEMBERED = 1 << 20, 1 << 21, 200_000
+_BLOCK, _NODES, _REMEMBERED = 1 << 20, 1 << 19, 200_000
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -65,25 +66,29 @@ class Bpe:
         while level > 1:
             tree[:, level // 2:level] = np.minimum(tree[:, level:2 * level:2], tree[:, level + 1:2 * level:2])
             level //= 2
+        # flat views: entry k of a row lies at the row's start + k
+        tokens, afters, befores, nodes = (x.reshape(-1) for x in (token, after, before, tree))
         row = np.flatnonzero(tree[:, 1] < _NONE)
         while len(row):
-            best = tree[row, 1]
+            at, root = row * (width + 2), row * (2 * width)
+            best = nodes[root + 1]
             here = best & 0xFFFFFFFF
-            gone = after[row, here]
-            right, left = after[row, gone], before[row, here]
-            token[row, here], token[row, gone] = best >> 32, -1
-            after[row, here], before[row, np.minimum(right, width + 1)] = right, here
-            now = token[row, here]
-            tree[row, width + gone - 1] = _NONE
-            tree[row, width + here - 1] = self._ranked(now, token[row, np.minimum(right, width + 1)], here)
-            has = left > 0
-            tree[row[has], width + left[has] - 1] = self._ranked(token[row[has], left[has]], now[has], left[has])
-            for leaf in (gone, here, np.where(has, left, here)):
+            gone = afters[at + here]
+            right, left = afters[at + gone], befores[at + here]
+            now = best >> 32
+            tokens[at + here], tokens[at + gone] = now, -1
+            afters[at + here], befores[at + np.minimum(right, width + 1)] = right, here
+            nodes[root + width + gone - 1] = _NONE
+            nodes[root + width + here - 1] = self._ranked(now, tokens[at + np.minimum(right, width + 1)], here)
+            has = np.flatnonzero(left > 0)
+            nodes[root[has] + width + left[has] - 1] = self._ranked(tokens[at[has] + left[has]], now[has], left[has])
+            for start, leaf in ((root, gone), (root, here), (root[has], left[has])):
                 node = (width + leaf - 1) >> 1
-                while node[0]:  # all leaves are equally deep
-                    tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
+                for _ in range(width.bit_length() - 1):  # all leaves are equally deep
+                    below = start + 2 * node
+                    nodes[start + node] = np.minimum(nodes[below], nodes[below + 1])
                     node >>= 1
-            row = row[tree[row, 1] < _NONE]
+            row = row[nodes[root + 1] < _NONE]
         kept = token[:, 1:-1] >= 0
         ids = token[:, 1:-1][kept].astype("<i4").tobytes()
         ends = np.concatenate([[0], np.cumsum(kept.sum(axis=1))]) * 4
@@ -93,18 +98,21 @@ class Bpe:
         """Encode the pieces not seen before."""
         if len(self.known) + len(pieces) > _REMEMBERED:
             self.known = {}
-        by_width: dict[int, list[tuple[str, bytes]]] = {}
-        for piece in pieces - self.known.keys():
+        by_width: dict[int, tuple[list[str], list[bytes]]] = {}
+        for piece in pieces:
+            if piece in self.known:
+                continue
             raw = piece.encode("utf-8", "surrogatepass")
             if (whole := self.ids.get(raw)) is not None:
                 self.known[piece] = whole.to_bytes(4, "little")
             else:
-                by_width.setdefault(max(2, 1 << (len(raw) - 1).bit_length()), []).append((piece, raw))
-        for width, found in by_width.items():
+                names, raws = by_width.setdefault(max(2, 1 << (len(raw) - 1).bit_length()), ([], []))
+                names.append(piece)
+                raws.append(raw)
+        for width, (names, raws) in by_width.items():
             step = max(1, _NODES // (8 * width))
-            for at in range(0, len(found), step):
-                block = found[at:at + step]
-                self.known.update(zip([p for p, _ in block], self._merge([raw for _, raw in block], width)))
+            for at in range(0, len(names), step):
+                self.known.update(zip(names[at:at + step], self._merge(raws[at:at + step], width)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian 32-bit numbers."""
@@ -160,7 +168,11 @@ def decoded(rows: DataFrame, rank_file: str | None = None) -> DataFrame:
         tokens = pa.array(vocabulary, pa.large_binary())
         for batch in batches:
             column = batch.column("ids")
-            parts = [b"".join(tokens.take(x.values).to_pylist()) if x.is_valid else b"" for x in column]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), column, pa.array(parts, pa.binary())], ["doc_id", "ids", "decoded"])
+            # the bytes of all tokens taken lie one behind the other: each text is a stretch of them
+            taken = tokens.take(column.flatten())
+            starts = np.frombuffer(taken.buffers()[1], np.int64, len(taken) + 1)
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(column), 0).to_pylist()])
+            texts = pa.Array.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(starts[ends]), taken.buffers()[2]])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), column, texts.cast(pa.binary())], ["doc_id", "ids", "decoded"])
 
     return rows.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
