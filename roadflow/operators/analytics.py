@@ -69,11 +69,17 @@ def minute_speeds(messages: DataFrame, config: DataFrame, seconds: int = 60) ->
 
 def sliding_speeds(messages: DataFrame, config: DataFrame, length: str = "5 minutes",
                    slide: str = "1 minute") -> DataFrame:
-    """Per sensor: mean speed over windows of measurement time of ``length`` every ``slide``."""
+    """Per sensor: mean speed over windows of measurement time of ``length`` every ``slide``.
+
+    ``length`` is a whole number of slides: speeds are summed once per slide, and only
+    these sums are copied into the windows that cover them.
+    """
     one = measured_once(messages, config)
-    win = F.window(F.timestamp_seconds(representable("date_and_time")), length, slide)
-    per = (one.groupBy("link_id", win.alias("w"))
-           .agg(F.count("*").alias("readings"), F.avg("speed").alias("avg_speed")))
+    measured = F.timestamp_seconds(representable("date_and_time"))
+    sums = (one.groupBy("link_id", F.window(measured, slide)["start"].alias("slide_start"))
+            .agg(F.count("*").alias("n"), F.sum("speed").alias("total")))
+    per = (sums.groupBy("link_id", F.window("slide_start", length, slide).alias("w"))
+           .agg(F.sum("n").alias("readings"), (F.sum("total") / F.sum("n")).alias("avg_speed")))
     return attach_locations(per, config).select(
         F.col("link_id").alias("sensorId"), "lat", "lon", F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"), "readings", "avg_speed")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadflow.operators import speeds
 from roadflow.streaming import common
@@ -110,3 +111,20 @@ def test_live_job_with_seconds_cut_across_micro_batches(spark, feed, tmp_path):
     common.run_until_caught_up(src.writeStream.foreachBatch(job).option("checkpointLocation", f"{base}/cp"))
     last = max(r[0] for r in expected_rows())
     assert _rows(job.records()) == [r for r in expected_rows() if r[0] < last]
+    job.finish()
+    assert _rows(job.records()) == expected_rows()
+
+
+def test_held_seconds_and_late_messages_are_kept(spark, feed, tmp_path):
+    """A resumed job replaces the early copy of the held seconds; a message for a published second is set aside."""
+    msgs, cfg = feed
+    second = F.unix_seconds("timestamp") - T0
+    job = SnapshotJob(spark, str(tmp_path / "tables"), common.pin_locations(cfg, str(tmp_path / "pinned")), hold_seconds=1)
+    job(msgs.where(second <= 40), 0)
+    job.finish()
+    assert _rows(job.records()) == [r for r in expected_rows() if r[0] <= T0 + 40]
+    job(msgs.where((second > 40) | (second == 10)), 1)
+    job.finish()
+    assert _rows(job.records()) == expected_rows()
+    late = spark.read.parquet(common.epoch_path(spark, job.late_dir, 1))
+    assert late.count() == len(BATCHES[1])
