@@ -193,8 +193,10 @@ def _labelled(html: str | None) -> list[tuple[list[list[str]], list[bool]]]:
 
 def fit(pages: DataFrame, most_pages: int = 300, longest_page: int = 100_000) -> PageField:
     """The model from the written pages and at most ``most_pages`` of the corpus, of up to ``longest_page`` characters."""
-    chosen = (pages.where(F.length("html") <= longest_page).select("page_id", "html")
-              .orderBy(F.xxhash64("page_id"), "page_id").limit(most_pages).collect())
+    short = pages.where(F.length("html") <= longest_page)
+    # ids first: every task sends its candidates to the driver, which whole pages would fill
+    ids = [row[0] for row in short.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(most_pages).collect()]
+    chosen = short.where(F.col("page_id").isin(ids)).groupBy("page_id").agg(F.min("html").alias("html")).orderBy("page_id").collect()
     written = [blocks(html) for html in _WRITTEN]
     for page in written:
         for block in page:
