@@ -9,6 +9,9 @@ region, and every link is confirmed on the full shingle sets.
 Linked documents form components. Further passes over the same orders then look past a document's own
 component to its nearest neighbours in others, until no new link is found. Documents with one and the same
 set count as one throughout.
+
+Where more documents stand close together than neighbours cover, as around a passage that many of them hold, an
+exact join over their rarest shingles finds every link that is left.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from roadflow.llm.words import lower_words, window_hashes
 from roadflow.operators.components import connected_components
@@ -33,6 +36,10 @@ MIN_DEPTH = 2
 NEIGHBOURS = 3
 #: Most ids (16 MB of them) that are sent to all tasks to pick the texts of; more are joined by a shuffle.
 SENT_IDS = 2_000_000
+#: Counters of how common shingles are. Shingles that share one only look more common than they are.
+SLOT_BITS = 20
+#: Smallest size of each size class of sets, in steps of about 15%.
+_CLASSES = np.unique(np.ceil(1.15 ** np.arange(230)).astype(np.int64))
 
 _MULTIPLY = (np.random.default_rng(7).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
 
@@ -130,12 +137,74 @@ def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return staged(rows.mapInArrow(_confirmed, "a long, b long, linked boolean"), "near_dedup")
 
 
-def _with_company(sets: DataFrame) -> DataFrame:
-    """The sets that share MIN_DEPTH min-hashes with another one in some order; the others can't have neighbours."""
-    places = sets.select("doc_id", F.posexplode(F.array(*(
+def _in_regions(sets: DataFrame, which: Column) -> DataFrame:
+    """The ids of sets in regions, places of one order that share MIN_DEPTH min-hashes, for which ``which`` holds."""
+    places = sets.select("doc_id", "component", F.posexplode(F.array(*(
         F.substring("minhashes", 4 * DEPTH * t + 1, 4 * MIN_DEPTH) for t in range(TREES)))).alias("tree", "region"))
-    shared = places.groupBy("tree", "region").count().where("count > 1")
-    return sets.join(places.join(shared, ["tree", "region"]).select("doc_id").distinct(), "doc_id", "left_semi")
+    chosen = places.groupBy("tree", "region").agg(which.alias("chosen")).where("chosen")
+    return places.join(chosen, ["tree", "region"]).select("doc_id").distinct()
+
+
+def _with_company(sets: DataFrame) -> DataFrame:
+    """The sets that share a region with another one; the others can't have neighbours."""
+    return sets.join(_in_regions(sets.withColumn("component", F.col("doc_id")), F.count("*") > 1), "doc_id", "left_semi")
+
+
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    for batch in batches:
+        for text in batch.column("text"):
+            np.add.at(counts, _slots(shingles(text.as_py())), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+
+def _slots(found: np.ndarray) -> np.ndarray:
+    return (found >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def rarest(found: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """For each size class that a similar set can have: the set's own class, that class, and the set's rarest shingles.
+
+    Sets of a and b shingles have a similarity of 0.75 when they share at least 3 (a + b) / 7. All but one less
+    than these then stand among the rest, so the sets share one of their rarest a + 1 - 3 (a + b) / 7.
+    """
+    size = len(found)
+    least, most = -(-3 * size // 4), 4 * size // 3
+    own, first, last = np.searchsorted(_CLASSES, [size, least, most], "right") - 1
+    ordered = found[np.lexsort((found, counts[_slots(found)]))]
+    for other in range(first, last + 1):
+        shared = -(-3 * (size + max(int(_CLASSES[other]), least)) // 7)
+        if shared <= size:
+            yield int(own), other, ordered[:size - shared + 1]
+
+
+def _crowd_pairs(crowd: DataFrame) -> DataFrame:
+    """Every pair (a, b) of different components in ``crowd`` (doc_id, component, text) that can be similar."""
+    counted = crowd.select("text").mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    counts[counted["slot"]] = counted["n"]
+    shared = crowd.sparkSession.sparkContext.broadcast(counts)
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, component, text in zip(batch.column("doc_id").to_pylist(), batch.column("component").to_pylist(), batch.column("text")):
+                parts = list(rarest(shingles(text.as_py()), shared.value))
+                n = [len(part) for _, _, part in parts]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(sum(n), doc_id)), pa.array(np.full(sum(n), component)), pa.array(np.repeat([x for x, _, _ in parts], n)),
+                     pa.array(np.repeat([x for _, x, _ in parts], n)), pa.array(np.concatenate([x for _, _, x in parts]).view(np.int64))],
+                    ["doc_id", "component", "own", "other", "shingle"])
+
+    rows = staged(crowd.mapInArrow(keyed, "doc_id long, component long, own long, other long, shingle long"), "near_dedup")
+    # components meet first, so that the many documents of one are never paired with each other
+    held = rows.select("shingle", "own", "other", "component").distinct()
+    met = held.join(held.select("shingle", F.col("other").alias("own"), F.col("own").alias("other"), F.col("component").alias("partner")),
+                    ["shingle", "own", "other"]).where("own < other and component <> partner or own = other and component < partner")
+    left = rows.withColumnRenamed("doc_id", "x")
+    right = rows.select("shingle", F.col("other").alias("own"), F.col("own").alias("other"), F.col("component").alias("partner"), F.col("doc_id").alias("y"))
+    return (met.join(left, ["shingle", "own", "other", "component"]).join(right, ["shingle", "own", "other", "partner"])
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
 
 
 def _candidates(sets: DataFrame, components: DataFrame) -> DataFrame:
@@ -186,6 +255,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             break
         components = connected_components(checked.where("linked").select("a", "b")).withColumnRenamed("node", "doc_id")
 
+    # neighbours cover regions of up to NEIGHBOURS sets for certain
+    placed = sets.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    crowded = _in_regions(placed, (F.count("*") > NEIGHBOURS) & (F.min("component") < F.max("component")))
+    crowd = staged(texts.join(placed.select("doc_id", "component").join(crowded, "doc_id", "left_semi"), "doc_id").select("doc_id", "component", "text"), "near_dedup")
+    if not crowd.isEmpty():
+        pairs = staged(_crowd_pairs(crowd).join(checked, ["a", "b"], "left_anti"), "near_dedup")
+        checked = checked.union(_confirm(pairs, texts))
+        components = connected_components(checked.where("linked").select("a", "b")).withColumnRenamed("node", "doc_id")
+
     groups = first.join(components, F.col("first_id") == F.col("doc_id"), "left").select(
         "set_key", F.coalesce("component", "first_id").alias("component_id"))
     return signed.join(groups, "set_key", "left").select(

@@ -73,6 +73,14 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert got == {k: (len(s), want[k], want[k] == k) for k, s in enumerate(sets)}
 
 
+def test_a_crowd_around_one_passage_is_linked_to_it(spark):
+    rng = random.Random(8)
+    passage = _words(rng, 104)  # 100 shingles; 28 more words give a similarity of 0.78, 45 more 0.69
+    texts = [passage, *(f"{passage} {_words(rng, 28 if k % 2 else 45)}" for k in range(1000))]
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(_docs(spark, texts)).collect()}
+    assert got == {k: 0 if k % 2 == 0 else k for k in range(1, 1001)} | {0: 0}
+
+
 def test_exact_copies_equal_brute_force(docs, texts):
     groups = {}
     for k, t in enumerate(texts):
