@@ -76,8 +76,8 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _typical_words(labelled: DataFrame) -> tuple[list[bytes], list[bytes]]:
     """The words of both dictionaries. A word is typical of toxic texts when the difference between its shares
-    there and elsewhere is over 5 standard errors and a quarter of what the strongest word has, and when one
-    in fifty toxic texts holds it."""
+    there and elsewhere is over 5 standard errors, and when a text that holds it is surely more often toxic than
+    not. Neither depends on how many toxic texts use other words, so the words of a small language count too."""
     counts = (labelled.dropDuplicates(["text"]).mapInArrow(_document_counts, "word binary, ordinary long, toxic long")
               .groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
     texts = counts.where(F.length("word") == 0).first()
@@ -87,8 +87,11 @@ def _typical_words(labelled: DataFrame) -> tuple[list[bytes], list[bytes]]:
     share = (F.col("ordinary") + F.col("toxic") + 0.5) / (n0 + n1 + 1)
     strength = (F.col("toxic") / n1 - F.col("ordinary") / n0) / F.sqrt(share * (1 - share) * (1 / n0 + 1 / n1))
     counts = counts.where(F.length("word") > 0).withColumn("strength", strength)
-    strong = counts.where("strength > 5").orderBy(F.desc("strength"), "word").limit(WORDS).collect()
-    toxic = [bytes(r["word"]) for r in strong if r["strength"] > strong[0]["strength"] / 4 and r["toxic"] >= n1 / 50]
+    # the lower end of Wilson's 95% interval for the toxic share of the texts with a word; four texts, all toxic, suffice
+    n, z = F.col("ordinary") + F.col("toxic"), 1.96
+    surely = (F.col("toxic") + z * z / 2 - z * F.sqrt(F.col("toxic") * F.col("ordinary") / n + z * z / 4)) / (n + z * z)
+    strong = counts.where((F.col("strength") > 5) & (surely > 0.5)).orderBy(F.desc("strength"), "word").limit(WORDS).collect()
+    toxic = [bytes(r["word"]) for r in strong]
     common = counts.where("strength <= 5").orderBy(F.desc("ordinary"), "word").limit(WORDS).collect()
     return toxic, [bytes(r["word"]) for r in common]
 

@@ -182,6 +182,16 @@ def test_toxic_texts_are_told_apart(spark):
     assert sum(got[k] == (k % 4 == 0) for k in range(300, 400)) >= 98 and got[400] == 0
 
 
+def test_toxic_words_of_a_small_language_count(spark):
+    rng = random.Random(9)
+    rare = ["blivverkund", "dwompershade", "quazzelmint", "yoppertrask"]  # a tenth of the toxic texts hold one of these
+    texts = [_words(rng, 30) + ("" if k % 4 else f" {rare[k // 40 % 4]}" if k % 40 == 0 else " grumblefrotz") for k in range(2000)]
+    docs = _docs(spark, texts)
+    labels = docs.where("doc_id < 1600").select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    got = {r.doc_id: r.predicted for r in toxicity.toxicity(docs, labels).collect()}
+    assert all(got[k] for k in range(1600, 2000, 40)) and sum(got[k] == (k % 4 == 0) for k in range(1600, 2000)) >= 392
+
+
 def test_main_text_of_pages(spark):
     page = ('<html><head><title>t</title></head><body><nav><ul><li><a>Menu</a></ul></nav><article><h1>Head &amp; tail</h1><p>First  text,\n here.'
             '<p>Second <b>text</b>.</article><footer>&copy; x</footer>')
