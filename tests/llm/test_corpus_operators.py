@@ -146,6 +146,17 @@ def test_perplexity_probabilities_sum_to_one_and_junk_goes(spark):
     assert got[62].n_repeat_words == 45 and got[61].base_failed
 
 
+def test_texts_sprinkled_with_junk_go(spark):
+    rng = random.Random(3)
+    clean, mixed = [_words(rng, 80) for _ in range(200)], []
+    for _ in range(6):  # every sixth word is deliberately corrupted for the test
+        words = _words(rng, 80).split()
+        words[::6] = ["".join(rng.choice("QZXJ#0qzx|") for _ in range(5)) for _ in words[::6]]
+        mixed.append(" ".join(words))
+    got = {r.doc_id for r in perplexity.quality(_docs(spark, clean + mixed)).where("not kept").collect()}
+    assert got == set(range(200, 206))
+
+
 def test_word_statistics():
     assert perplexity.word_statistics("a b\n#x\n\na b\n a b") == (7, 8, 1, 1, 0)
     assert perplexity.word_statistics("1 2 3 4 5 6 x 1 2 3 4 5 6") == (13, 13, 0, 0, 12)
