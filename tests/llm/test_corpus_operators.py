@@ -105,6 +105,14 @@ def test_repeated_windows_go_and_the_first_stays(spark):
     assert got == {0: (f"a\n{block}\nb", 0), 1: ("c", 4), 2: (None, 0), 3: ("l1\nl2", 0), 4: ("\n\n\n\n", 0), 5: ("\n\n\n\n", 0)}
 
 
+def test_long_passages_of_one_or_two_lines_go_too(spark):
+    line, half = " ".join(["word"] * 50), " ".join(["half"] * 25)
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.remove_repeated_lines(
+        _docs(spark, [f"a\n{line}\nb", f"c\n{line}\nd", line, f"{half}\n{half}", f"e\n{half}\n{half}\nf", f"g\n{half}\nh", line[5:], line[5:]])).collect()}
+    assert got == {0: (f"a\n{line}\nb", 0), 1: ("c\nd", 1), 2: ("", 1), 3: (f"{half}\n{half}", 0), 4: ("e\nf", 2), 5: (f"g\n{half}\nh", 0),
+                   6: (line[5:], 0), 7: (line[5:], 0)}
+
+
 def test_the_mix_meets_its_targets(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 > 0, F.concat(F.lit("s"), F.least(F.col("id") % 10, F.lit(3)))).alias("source"),
                                     F.array_join(F.array_repeat(F.lit("w"), (F.col("id") % 50).cast("int")), " ").alias("text"))
