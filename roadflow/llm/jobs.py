@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from roadflow.llm import (bpe, exact_dedup, hidden_markov, line_dedup, mixing, near_dedup, page_text, perplexity,
-                          toxicity)
+from roadflow.llm import (bpe, exact_dedup, filter_audit, hidden_markov, line_dedup, mixing, near_dedup, page_text,
+                          perplexity, repeated_passages, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +67,14 @@ def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.main_texts(_table(spark, folder, "pages"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left without the passages of 100 bytes that came earlier, and a digest of it."""
+    return repeated_passages.without_repeated_passages(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of applying them."""
+    return filter_audit.corpus_filter_audit(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
