@@ -33,7 +33,7 @@ CROWD = 1000
 #: An anchor with one in so many of all runs is crowded from the start: there are at most so many of them.
 HEAVY = 1 << 14
 #: Bytes hashed at a time (a longer text is hashed alone), and bytes in an index.
-CHUNK, BLOCK = 1 << 21, 1 << 21
+CHUNK, BLOCK = 1 << 20, 1 << 20
 
 #: windows counts starts of repeats from ``start`` on; with a null content these are found to be repeats.
 RUNS = "key long, content long, doc_id long, start long, windows long"

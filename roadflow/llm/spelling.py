@@ -110,20 +110,23 @@ def near_words(words: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for word, n in zip(batch.column("word").to_pylist(), batch.column("n").to_pylist()):
+                letters = sum({1 << ord(letter) % 63 for letter in word})
                 for longer in (False, True):  # than the other word of the pair
                     if (shorter := len(word) - longer) < LEAST_LENGTH:
                         continue
                     for rank, start in rarest_grams(word, shared.value, shorter):
                         # equal keys of different grams would only cost a comparison
                         for place in {start, max(start - longer, 0)}:
-                            rows.append((rank << 40 ^ shorter << 20 ^ place, longer, word, n))
-            key, longer, word, n = zip(*rows) if rows else ((),) * 4
-            yield pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.array(longer, pa.bool_()), pa.array(word, pa.string()), pa.array(n, pa.int64())],
-                                             ["key", "longer", "word", "n"])
-
-    held = staged(words.mapInArrow(keys, "key long, longer boolean, word string, n long"), "spelling")
-    other = held.toDF("key", "near_longer", "near", "near_n")
-    met = held.where("not longer").join(other, "key").where("near_longer or word < near")
+                            rows.append((rank << 40 ^ shorter << 20 ^ place, longer, letters, word, n))
+            kinds = pa.int64(), pa.bool_(), pa.int64(), pa.string(), pa.int64()
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows) if rows else ((),) * 5, kinds)],
+                                             ["key", "longer", "letters", "word", "n"])
+
+    held = staged(words.mapInArrow(keys, "key long, longer boolean, letters long, word string, n long"), "spelling")
+    other = held.toDF("key", "near_longer", "near_letters", "near", "near_n")
+    # one edit takes at most one letter from a word's set and adds at most one
+    met = (held.where("not longer").join(other, "key").where("near_longer or word < near")
+           .where(F.bit_count(F.col("letters").bitwiseXOR(F.col("near_letters"))) <= 2))
     pairs = staged(met.where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n").distinct(), "spelling")
     return pairs.select("word", "near", "near_n").union(pairs.select("near", "word", "n"))
 
