@@ -6,9 +6,8 @@ a document's neighbours in an order are those with the longest common prefix, a
 crowded and a shallow one where it is sparse. Candidates come from neighbours alone, never from all pairs of a
 region, and every link is confirmed on the full shingle sets.
 
-Linked documents form components. Further passes over the same orders then look past a document's own
-component to its nearest neighbours in others, until no new link is found. Documents with one and the same
-set count as one throughout.
+Linked documents form components. A second pass over the same orders looks past a document's own component to
+its nearest neighbours in others. Documents with one and the same set count as one throughout.
 
 Where more documents stand close together than neighbours cover, as around a passage that many of them hold, an
 exact join over their rarest shingles finds every link that is left.
@@ -181,9 +180,9 @@ def rarest(found: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, np
 
 def _crowd_pairs(crowd: DataFrame) -> DataFrame:
     """Every pair (a, b) of different components in ``crowd`` (doc_id, component, text) that can be similar."""
-    counted = crowd.select("text").mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counted = crowd.select("text").mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(1 << SLOT_BITS, np.int64)
-    counts[counted["slot"]] = counted["n"]
+    counts[counted["slot"].to_numpy()] = counted["n"].to_numpy()
     shared = crowd.sparkSession.sparkContext.broadcast(counts)
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,6 +224,17 @@ def _two_each(pairs: DataFrame) -> DataFrame:
     return chosen.select("own", other.alias("other")).select(F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")).distinct()
 
 
+def _extended(components: DataFrame, checked: DataFrame) -> DataFrame:
+    """``components`` (doc_id, component) after joining those that the linked pairs in ``checked`` connect."""
+    of_a, of_b = components.toDF("a", "ca"), components.toDF("b", "cb")
+    between = (checked.where("linked").join(of_a, "a", "left").join(of_b, "b", "left")
+               .select(F.coalesce("ca", "a").alias("a"), F.coalesce("cb", "b").alias("b")))
+    higher = connected_components(between)
+    known = components.union(higher.select("node", F.col("node"))).distinct()
+    return staged(known.join(higher.toDF("component", "top"), "component", "left").select(
+        "doc_id", F.coalesce("top", "component").alias("component")), "near_dedup")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The group of near-duplicates of every document: doc_id, n_shingles, component_id, kept.
 
@@ -243,17 +253,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         ids = F.broadcast(ids)
     texts = staged(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), "near_dedup")
 
-    components = sets.select("doc_id", F.col("doc_id").alias("component")).limit(0)
-    checked = None
-    while True:
-        pairs = _candidates(sets, components)
-        pairs = staged(_two_each(pairs) if checked is None else pairs.select("a", "b").join(checked, ["a", "b"], "left_anti"), "near_dedup")
-        found = _confirm(pairs, texts)
-        more = checked is None or not found.where("linked").isEmpty()
-        checked = found if checked is None else checked.union(found)
-        if not more:
-            break
-        components = connected_components(checked.where("linked").select("a", "b")).withColumnRenamed("node", "doc_id")
+    # the first pass joins most of each group; the second looks past what is joined to other groups near by
+    alone = sets.select("doc_id", F.col("doc_id").alias("component")).limit(0)
+    checked = _confirm(staged(_two_each(_candidates(sets, alone)), "near_dedup"), texts)
+    components = _extended(alone, checked)
+    pairs = staged(_candidates(sets, components).select("a", "b").join(checked, ["a", "b"], "left_anti"), "near_dedup")
+    found = _confirm(pairs, texts)
+    components, checked = _extended(components, found), checked.union(found)
 
     # neighbours cover regions of up to NEIGHBOURS sets for certain
     placed = sets.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
@@ -261,8 +267,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     crowd = staged(texts.join(placed.select("doc_id", "component").join(crowded, "doc_id", "left_semi"), "doc_id").select("doc_id", "component", "text"), "near_dedup")
     if not crowd.isEmpty():
         pairs = staged(_crowd_pairs(crowd).join(checked, ["a", "b"], "left_anti"), "near_dedup")
-        checked = checked.union(_confirm(pairs, texts))
-        components = connected_components(checked.where("linked").select("a", "b")).withColumnRenamed("node", "doc_id")
+        components = _extended(components, _confirm(pairs, texts))
 
     groups = first.join(components, F.col("first_id") == F.col("doc_id"), "left").select(
         "set_key", F.coalesce("component", "first_id").alias("component_id"))
