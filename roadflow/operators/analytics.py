@@ -44,25 +44,30 @@ def speed_quantiles(messages: DataFrame, config: DataFrame, accuracy: int = 1000
                     F.col("q")[2].alias("p99")))
 
 
-def measured_once(messages: DataFrame, config: DataFrame) -> DataFrame:
-    """Healthy located readings with one per (link_id, date_and_time): the lowest
+def measured_once(messages: DataFrame, config: DataFrame | None = None) -> DataFrame:
+    """Healthy readings, only of located sensors if ``config`` is given, with one per (link_id, date_and_time): the lowest
     (partition, offset); then NaN and negative speeds are left out.
 
     Computed per link_id (copies cannot change a minimum, so no repeat check).
     """
-    r = only_located(healthy(sensor_readings(messages, distinct=False)), config)
+    r = healthy(sensor_readings(messages, distinct=False))
+    if config is not None:
+        r = only_located(r, config)
     one = (r.groupBy("link_id", "date_and_time")
            .agg(F.min_by("speed", F.struct("partition", "offset")).alias("speed")))
     return one.where(~F.isnan("speed") & (F.col("speed") >= 0))
 
 
+def link_speeds(messages: DataFrame, config: DataFrame, seconds: int = 60) -> DataFrame:
+    """Per located link_id and window of measurement time: readings, mean, min and max speed."""
+    return (measured_once(messages, config).groupBy("link_id", floor_epoch("date_and_time", seconds).alias("window_start"))
+            .agg(F.count("*").alias("readings"), F.avg("speed").alias("avg_speed"),
+                 F.min("speed").alias("min_speed"), F.max("speed").alias("max_speed")))
+
+
 def minute_speeds(messages: DataFrame, config: DataFrame, seconds: int = 60) -> DataFrame:
     """Per sensor and measurement-time minute: readings, mean, min and max speed."""
-    one = measured_once(messages, config)
-    per = (one.groupBy("link_id", floor_epoch("date_and_time", seconds).alias("window_start"))
-           .agg(F.count("*").alias("readings"), F.avg("speed").alias("avg_speed"),
-                F.min("speed").alias("min_speed"), F.max("speed").alias("max_speed")))
-    return attach_locations(per, config).select(
+    return attach_locations(link_speeds(messages, config, seconds), config).select(
         F.col("link_id").alias("sensorId"), "lat", "lon", "window_start", "readings", "avg_speed",
         "min_speed", "max_speed")
 

@@ -18,14 +18,17 @@ dimension-sized and broadcast after a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.geo import bearing, compass_code
+from ..functions.geo import bearing, compass_code, haversine_km
 from .inventory import latest_config
 from .joins import broadcast_if_small
 
 
+KM_PER_MILE = 1.609344
+
+
 def located_rows(config: DataFrame) -> DataFrame:
     """Newest-version arterial rows with both coordinates."""
     return latest_config(config).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
@@ -129,6 +132,30 @@ def corridor_speeds(requests: DataFrame, config: DataFrame, arterial_readings: D
                     F.coalesce("reporting", F.lit(0)).alias("reporting"), "avg_speed"))
 
 
+def corridor_travel_times(requests: DataFrame, config: DataFrame, arterial_readings: DataFrame) -> DataFrame:
+    """Per resolved request: length, member sensors with a speed, and the minutes that a drive along it takes.
+
+    Members are those of the box rule. Those at one place form a stop with their mean latest speed (miles per
+    hour). Stops are passed in order of distance from the first endpoint; between two of them the drive has their
+    mean speed, before the first and after the last that stop's own. Without a stop the time is null.
+    """
+    ends = corridor_ends(requests, config).select("request_id", "lat1", "lon1", haversine_km("lat1", "lon1", "lat2", "lon2").alias("length_km"))
+    speeds = latest_speeds(arterial_readings.where((F.col("speed") > 0) & (F.col("speed") < float("inf"))))
+    heard = (corridor_sensors(requests, config, "box").select("request_id", "link_id", "lat", "lon").distinct()
+             .join(speeds, "link_id"))
+    stops = (heard.groupBy("request_id", "lat", "lon").agg(F.avg("speed").alias("speed")).join(ends, "request_id")
+             .withColumn("km", haversine_km("lat1", "lon1", "lat", "lon")))
+    order = Window.partitionBy("request_id").orderBy("km", "lat", "lon")
+    before = F.lag("km").over(order)
+    hours = (F.when(before.isNull(), F.col("km") / F.col("speed")).otherwise(2 * (F.col("km") - before) / (F.col("speed") + F.lag("speed").over(order)))
+             + F.when(F.lead("km").over(order).isNull(), F.greatest(F.col("length_km") - F.col("km"), F.lit(0.0)) / F.col("speed")).otherwise(0.0))
+    minutes = (stops.select("request_id", (hours * 60 / KM_PER_MILE).alias("minutes")).groupBy("request_id")
+               .agg(F.sum("minutes").alias("travel_minutes")))
+    sensors = heard.groupBy("request_id").agg(F.count_distinct("link_id").alias("sensors"))
+    return (ends.join(sensors, "request_id", "left").join(minutes, "request_id", "left")
+            .select("request_id", "length_km", F.coalesce("sensors", F.lit(0)).alias("sensors"), "travel_minutes"))
+
+
 def street_name_variants(config: DataFrame) -> DataFrame:
     """Normalised street names (trimmed, inner white space collapsed, upper case)
     having two or more raw spellings, across all versions and both name columns."""

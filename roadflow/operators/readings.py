@@ -7,12 +7,12 @@ arrival timestamp)`` and arrival order is (partition, offset).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import avro
 from ..sources import feeds
-from .inventory import located_ids, sensor_locations
+from .inventory import located_ids, newest_version, sensor_locations
 from .joins import broadcast_if_small
 
 HEALTHY_STATUS = "OK"
@@ -98,6 +98,40 @@ def located_readings(messages: DataFrame, config: DataFrame) -> DataFrame:
         "batch_id", "partition", "offset", "link_id", "lat", "lon", "date_and_time", "speed")
 
 
+def location_versions(messages: DataFrame, config: DataFrame) -> DataFrame:
+    """Where each sensor stood and when: link_id, config_id, lat, lon, since, until (epoch seconds; null: open).
+
+    Inventory messages of the newest version in ``config``, or of later ones, hold from their arrival on; of those
+    that have arrived, the one with the highest version counts, then the latest. Until the first, the places
+    in ``config`` hold. Messages that change nothing give no row, so a sensor has few however often it is announced.
+    """
+    newest = newest_version(config)
+    arrived = decoded_messages(messages, feeds.HIGHWAY_INVENTORY, avro.SENSOR_INVENTORY, distinct=False).where(F.col("config_id") >= newest)
+    best = arrived.groupBy("link_id", F.ceil(F.unix_micros("timestamp") / 1e6).alias("since")).agg(
+        F.max(F.struct("config_id", "timestamp", "partition", "offset", "lat", "lon")).alias("best"))
+    order = Window.partitionBy("link_id").orderBy("since")
+    held = best.select("link_id", "since", F.max("best").over(order).alias("best")).select("link_id", "since", "best.config_id", "best.lat", "best.lon")
+    place = F.struct("config_id", "lat", "lon")
+    moved = held.withColumn("same", place.eqNullSafe(F.lag(place).over(order))).where("not same")
+    told = moved.withColumn("until", F.lead("since").over(order)).select("link_id", "config_id", "lat", "lon", "since", "until")
+    first = told.groupBy("link_id").agg(F.min("since").alias("until"))
+    listed = sensor_locations(config).join(first, "link_id", "left").select(
+        "link_id", newest.alias("config_id"), "lat", "lon", F.lit(None).cast("long").alias("since"), "until")
+    return listed.unionByName(told)
+
+
+def located_readings_as_of(messages: DataFrame, config: DataFrame) -> DataFrame:
+    """Each healthy reading where its sensor stood when it measured, by ``location_versions``.
+
+    When a reading arrives doesn't matter. The versions are broadcast if they are small; readings then stay where they are.
+    """
+    versions = location_versions(messages, config)
+    at = F.col("date_and_time")
+    valid = (F.col("since").isNull() | (at >= F.col("since"))) & (F.col("until").isNull() | (at < F.col("until")))
+    return healthy(sensor_readings(messages)).join(broadcast_if_small(versions), "link_id").where(valid).select(
+        "partition", "offset", "link_id", "config_id", "lat", "lon", "date_and_time", "speed")
+
+
 def unlocated_readings(messages: DataFrame, config: DataFrame) -> DataFrame:
     """Per link_id without a current location: healthy readings, first and last arrival,
     and whether any older version lists it."""
@@ -126,8 +160,6 @@ def top_talkers(messages: DataFrame, n: int = 10) -> DataFrame:
     """
     counts = sensor_readings(messages).groupBy("link_id").agg(F.count("*").alias("readings"))
     top = counts.orderBy(F.col("readings").desc(), F.col("link_id").asc()).limit(n)
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("readings").desc(), F.col("link_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "link_id", "readings")
 
@@ -152,8 +184,6 @@ def late_readings(messages: DataFrame, max_lag: int = 60, bucket_seconds: int =
     a small per-bucket table. A detector sending a third of all rows is thus
     spread over its buckets.
     """
-    from pyspark.sql import Window
-
     readings = sensor_readings(messages).withColumn(
         "bucket", F.floor(F.col("batch_id") / bucket_seconds))
     per_bucket = readings.groupBy("link_id", "bucket").agg(F.max("date_and_time").alias("bucket_max"))
@@ -177,8 +207,6 @@ def sensor_outages(messages: DataFrame, gap_seconds: int = 300) -> DataFrame:
     arrival to a later second's first, so a busy detector costs one row per
     second before the ordering step.
     """
-    from pyspark.sql import Window
-
     per_second = (healthy(sensor_readings(messages, distinct=False))
                   .groupBy("link_id", "batch_id")
                   .agg(F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import analytics, archive, inventory, transit
+from ..operators import analytics, archive, freeways, inventory, transit
 from ..operators.readings import decoded_messages
 from ..functions import avro
 from ..session import run_dir
@@ -74,6 +74,23 @@ def sliding_speeds(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.sliding_speeds(t.feed_messages, t.highway_config)
 
 
+def freeway_queues(spark: SparkSession, folder: str) -> DataFrame:
+    """Where traffic queues stand on each freeway and how far they reach, per five minutes."""
+    t = Tables(spark, folder)
+    return freeways.freeway_queues(t.feed_messages, t.highway_config)
+
+
+def congestion_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Each traffic jam from its first to its last queue, with its greatest extent."""
+    return freeways.congestion_events(freeway_queues(spark, folder))
+
+
+def detector_neighbour_check(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each highway detector's speeds are from those of its neighbours."""
+    t = Tables(spark, folder)
+    return freeways.detector_neighbour_check(t.feed_messages, t.highway_config)
+
+
 def bus_route_delays(spark: SparkSession, folder: str) -> DataFrame:
     """Delay per route and ten-minute window."""
     return transit.route_delays(transit.bus_reports(Tables(spark, folder).feed_messages))

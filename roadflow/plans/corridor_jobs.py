@@ -70,6 +70,12 @@ def corridor_speeds(spark: SparkSession, folder: str) -> DataFrame:
     return corridors.corridor_speeds(t.corridor_requests, t.arterial_config, t.arterial_readings)
 
 
+def corridor_travel_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Length of each requested corridor and the time that a drive along it takes now."""
+    t = Tables(spark, folder)
+    return corridors.corridor_travel_times(t.corridor_requests, t.arterial_config, t.arterial_readings)
+
+
 def street_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Street names differing only in case or white space."""
     return corridors.street_name_variants(Tables(spark, folder).arterial_config)

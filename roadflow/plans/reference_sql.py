@@ -448,11 +448,6 @@ UNION ALL SELECT config_id, link_id, lat, lon, 'message' FROM win"""
 
 FEED_SELECT_SQL = """SELECT DISTINCT * FROM feed_messages WHERE topic = 'metro.dev.highway.realtime'"""
 
-HEAVY_HITTER_KEYS_APPROX_SQL = """WITH m AS (SELECT DISTINCT partition, "offset", key FROM feed_messages
-                                  WHERE topic = 'metro.dev.highway.realtime')
-SELECT decode(key) AS key, COUNT(*) AS approx_messages FROM m WHERE key IS NOT NULL GROUP BY key
-HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM m)"""
-
 READING_TIMES_SQL = f"""WITH {READINGS}
 SELECT partition, "offset", date_and_time, {_text('date_and_time')} AS utc,
        strftime(timezone('America/Los_Angeles', to_timestamp(date_and_time)), '%Y-%m-%d %H:%M:%S') AS local
@@ -544,3 +539,78 @@ SELECT lid AS link_id, day_start, COUNT(*) AS messages, COUNT(*) FILTER (WHERE o
        COUNT(*) FILTER (WHERE ok AND link_status NOT IN ('OK', 'Failed', 'Disabled', 'Stale')) AS other,
        COUNT(*) FILTER (WHERE ok AND link_status = 'OK') / COUNT(*) AS healthy_share
 FROM t WHERE lid IS NOT NULL GROUP BY lid, day_start"""
+
+
+# --- freeways, places in time and congestion ---------------------------------------
+
+_QUEUES = """place AS (SELECT DISTINCT link_id, onstreet, direction, postmile FROM highway_config
+  WHERE config_id = (SELECT MAX(config_id) FROM highway_config) AND onstreet IS NOT NULL AND postmile IS NOT NULL),
+first_sent AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY link_id, date_and_time ORDER BY partition, "offset") AS rn FROM healthy)
+  WHERE rn = 1 AND speed >= 0 AND isfinite(speed) AND date_and_time BETWEEN -62135596800 AND 253402300799),
+at_place AS (SELECT onstreet, direction, postmile, date_and_time - (date_and_time % 300 + 300) % 300 AS w, ROUND(AVG(speed), 6) AS speed
+  FROM first_sent JOIN place USING (link_id) GROUP BY ALL),
+numbered AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY onstreet, direction, w ORDER BY postmile)
+                     - ROW_NUMBER() OVER (PARTITION BY onstreet, direction, w, speed < 35 ORDER BY postmile) AS run FROM at_place),
+queues AS (SELECT onstreet, direction, w, MIN(postmile) AS start_postmile, MAX(postmile) AS end_postmile, COUNT(*) AS places, MIN(speed) AS min_speed
+  FROM numbered WHERE speed < 35 GROUP BY onstreet, direction, w, run)"""
+
+FREEWAY_QUEUES_SQL = f"""WITH {READINGS}, {_QUEUES}
+SELECT onstreet, direction, to_timestamp(w) AS window_start, start_postmile, end_postmile, places, min_speed FROM queues"""
+
+CONGESTION_EVENTS_SQL = f"""WITH RECURSIVE {READINGS}, {_QUEUES},
+q AS MATERIALIZED (SELECT *, ROW_NUMBER() OVER (ORDER BY onstreet, direction, w, start_postmile) AS id FROM queues),
+link AS MATERIALIZED (SELECT a.id AS a, b.id AS b FROM q a JOIN q b ON a.onstreet = b.onstreet AND a.direction IS NOT DISTINCT FROM b.direction
+  AND ABS(a.w - b.w) = 300 AND a.start_postmile <= b.end_postmile AND b.start_postmile <= a.end_postmile),
+reach AS (SELECT id AS event, id FROM q UNION SELECT r.event, l.b FROM reach r JOIN link l ON l.a = r.id),
+own AS (SELECT id, MIN(event) AS event FROM reach GROUP BY id),
+per AS (SELECT event, onstreet, direction, w, MIN(start_postmile) AS s, MAX(end_postmile) AS e, COUNT(*) AS queues,
+               SUM(end_postmile - start_postmile) AS miles, MIN(min_speed) AS min_speed FROM q JOIN own USING (id) GROUP BY ALL)
+SELECT onstreet, direction, to_timestamp(MIN(w)) AS first_window, ARG_MIN(s, w) AS first_postmile, to_timestamp(MAX(w)) AS last_window,
+       MIN(s) AS start_postmile, MAX(e) AS end_postmile, CAST(SUM(queues) AS BIGINT) AS queues, MAX(miles) AS max_miles, MIN(min_speed) AS min_speed
+FROM per GROUP BY event, onstreet, direction"""
+
+DETECTOR_NEIGHBOUR_CHECK_SQL = f"""WITH {READINGS}, {_ONCE},
+minute AS (SELECT link_id, date_and_time - (date_and_time % 60 + 60) % 60 AS w, AVG(speed) AS speed FROM once GROUP BY ALL HAVING isfinite(AVG(speed))),
+place AS (SELECT DISTINCT link_id, onstreet, direction, postmile FROM highway_config WHERE config_id = (SELECT MAX(config_id) FROM highway_config)
+  AND link_id IS NOT NULL AND onstreet IS NOT NULL AND direction IS NOT NULL AND postmile IS NOT NULL),
+other AS (SELECT p.*, o.link_id AS near, o.postmile AS mile, o.postmile > p.postmile AS ahead
+  FROM place p JOIN place o ON o.onstreet = p.onstreet AND o.direction = p.direction AND o.link_id <> p.link_id AND o.postmile <> p.postmile),
+next AS (SELECT DISTINCT link_id, onstreet, direction, postmile, near FROM (
+  SELECT *, RANK() OVER (PARTITION BY link_id, onstreet, direction, postmile, ahead ORDER BY ABS(mile - postmile)) AS r FROM other) WHERE r = 1),
+diff AS (SELECT n.link_id, onstreet, direction, postmile, m.w, ANY_VALUE(m.speed) - AVG(o.speed) AS d
+  FROM next n JOIN minute m ON m.link_id = n.link_id JOIN minute o ON o.link_id = n.near AND o.w = m.w GROUP BY ALL)
+SELECT link_id, onstreet, direction, postmile, COUNT(*) AS minutes, ROUND(AVG(d), 6) AS mean_difference, ROUND(AVG(ABS(d)), 6) AS mean_abs_difference
+FROM diff GROUP BY link_id, onstreet, direction, postmile"""
+
+_KM = ("2 * 6371.0088 * ASIN(SQRT(POW(SIN(RADIANS({b}lat{m} - lat1) / 2), 2) "
+       "+ COS(RADIANS(lat1)) * COS(RADIANS({b}lat{m})) * POW(SIN(RADIANS({b}lon{m} - lon1) / 2), 2)))")
+
+CORRIDOR_TRAVEL_TIMES_SQL = f"""WITH {_ENDS},
+ok AS (SELECT * FROM arterial_readings WHERE link_status = 'OK' AND speed > 0 AND isfinite(speed)),
+latest AS (SELECT link_id, AVG(speed) AS speed FROM ok WHERE (link_id, date_and_time) IN (SELECT (link_id, MAX(date_and_time)) FROM ok GROUP BY link_id) GROUP BY link_id),
+heard AS (SELECT DISTINCT request_id, link_id, lat, lon, speed FROM members JOIN latest USING (link_id) WHERE in_lat AND in_lon),
+stop AS (SELECT request_id, AVG(speed) AS v, {_KM.format(b='h.', m='')} AS km, {_KM.format(b='', m='2')} AS length, h.lat, h.lon
+  FROM heard h JOIN ends USING (request_id) GROUP BY request_id, h.lat, h.lon, lat1, lon1, lat2, lon2),
+leg AS (SELECT request_id, km, v, length, LAG(km) OVER o AS km0, LAG(v) OVER o AS v0, LEAD(km) OVER o AS km1 FROM stop WINDOW o AS (PARTITION BY request_id ORDER BY km, lat, lon)),
+drive AS (SELECT request_id, SUM(COALESCE((km - km0) / ((v + v0) / 2), km / v) + CASE WHEN km1 IS NULL THEN GREATEST(length - km, 0) / v ELSE 0 END) * 60 / 1.609344 AS minutes
+  FROM leg GROUP BY request_id)
+SELECT request_id, {_KM.format(b='', m='2')} AS length_km, (SELECT COUNT(DISTINCT link_id) FROM heard h WHERE h.request_id = e.request_id) AS sensors, minutes AS travel_minutes
+FROM ends e LEFT JOIN drive USING (request_id)"""
+
+LOCATED_READINGS_AS_OF_SQL = f"""WITH {READINGS}, {_INVENTORY},
+newest AS (SELECT MAX(config_id) AS c FROM highway_config),
+told AS (SELECT v_msgs.* FROM v_msgs, newest WHERE ok AND config_id >= c),
+best AS (SELECT h.partition, h."offset", h.link_id, t.config_id, t.lat, t.lon, h.date_and_time, h.speed, ROW_NUMBER() OVER (
+    PARTITION BY h.partition, h."offset" ORDER BY t.config_id DESC, t."timestamp" DESC, t.partition DESC, t."offset" DESC) AS rn
+  FROM healthy h JOIN told t ON t.link_id = h.link_id AND epoch_us(t."timestamp") / 1e6 <= h.date_and_time)
+SELECT * EXCLUDE (rn) FROM best WHERE rn = 1
+UNION ALL
+SELECT h.partition, h."offset", h.link_id, c, l.lat, l.lon, h.date_and_time, h.speed FROM healthy h JOIN locs l USING (link_id), newest
+WHERE (h.partition, h."offset") NOT IN (SELECT (partition, "offset") FROM best)"""
+
+STREAM_CONGESTION_ALERTS_SQL = f"""WITH speeds AS ({ROLLING_SPEED_SQL}),
+marked AS (SELECT *, CASE WHEN isnan(speed) THEN NULL WHEN ROUND(speed, 6) < 35 THEN 1 WHEN ROUND(speed, 6) >= 45 THEN 0 END AS mark FROM speeds),
+standing AS (SELECT *, COALESCE(LAST_VALUE(mark IGNORE NULLS) OVER (PARTITION BY sensorId, lat, lon ORDER BY batch_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS now FROM marked),
+changes AS (SELECT *, LAG(now, 1, 0) OVER (PARTITION BY sensorId, lat, lon ORDER BY batch_id) AS before FROM standing)
+SELECT batch_id, date_and_time, sensorId, lat, lon, CASE now WHEN 1 THEN 'congested' ELSE 'clear' END AS event, speed FROM changes WHERE now <> before"""

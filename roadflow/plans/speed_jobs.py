@@ -121,6 +121,12 @@ def located_readings(spark: SparkSession, folder: str) -> DataFrame:
     return readings.located_readings(t.feed_messages, t.highway_config)
 
 
+def located_readings_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Healthy readings where their sensor stood when it measured, following the inventory messages."""
+    t = _t(spark, folder)
+    return readings.located_readings_as_of(t.feed_messages, t.highway_config)
+
+
 def unlocated_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Healthy readings whose sensor has no current location, per id."""
     t = _t(spark, folder)

@@ -62,7 +62,11 @@ CASES = {
     "route_inventory_latest": (archive_jobs.route_inventory_latest, R.ROUTE_INVENTORY_LATEST_SQL),
     "inventory_upsert": (archive_jobs.inventory_upsert, R.INVENTORY_UPSERT_SQL),
     "feed_select": (speed_jobs.feed_select, R.FEED_SELECT_SQL),
-    "heavy_hitter_keys_approx": (archive_jobs.heavy_hitter_keys_approx, R.HEAVY_HITTER_KEYS_APPROX_SQL),
+    "freeway_queues": (archive_jobs.freeway_queues, R.FREEWAY_QUEUES_SQL),
+    "congestion_events": (archive_jobs.congestion_events, R.CONGESTION_EVENTS_SQL),
+    "detector_neighbour_check": (archive_jobs.detector_neighbour_check, R.DETECTOR_NEIGHBOUR_CHECK_SQL),
+    "corridor_travel_times": (corridor_jobs.corridor_travel_times, R.CORRIDOR_TRAVEL_TIMES_SQL),
+    "located_readings_as_of": (speed_jobs.located_readings_as_of, R.LOCATED_READINGS_AS_OF_SQL),
     "reading_times": (speed_jobs.reading_times, R.READING_TIMES_SQL),
     "records_from_json": (speed_jobs.records_from_json, R.RECORDS_FROM_JSON_SQL),
     "sensor_health_daily": (speed_jobs.sensor_health_daily, R.SENSOR_HEALTH_DAILY_SQL),
@@ -74,6 +78,7 @@ CASES = {
 SLOW_CASES = {
     "latest_speed_table": (stream_jobs.latest_speed_table, R.LATEST_SPEED_TABLE_SQL),
     "stream_bus_delays": (stream_jobs.stream_bus_delays, R.STREAM_BUS_DELAYS_SQL),
+    "stream_congestion_alerts": (stream_jobs.stream_congestion_alerts, R.STREAM_CONGESTION_ALERTS_SQL),
     "stream_source": (stream_jobs.stream_source, R.STREAM_SOURCE_SQL),
 }
 
