@@ -16,7 +16,7 @@ def _windows(lines: Column) -> Column:
         def window(i: Column) -> Column:
             parts = [F.get(lines, i + k) for k in range(width)]
             text = F.concat_ws(" ", *parts)
-            counts = F.length(F.trim(F.concat(*parts))) > 0
+            counts = F.concat(*parts).rlike(r"\S")
             if width < WINDOW:  # words are only counted where so many can stand
                 counts = (F.length(text) >= 2 * LONG - 1) & (F.regexp_count(text, F.lit(r"\S+")) >= LONG)
             return F.when(counts, F.struct(i.alias("pos"), F.lit(width).alias("width"), F.xxhash64(F.lit(1), *parts).alias("a"), F.xxhash64(F.lit(2), *parts).alias("b")))

@@ -101,8 +101,9 @@ def test_the_directory_splits_overfull_buckets_only():
 def test_repeated_windows_go_and_the_first_stays(spark):
     block = "l1\nl2\nl3\nl4"
     got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.remove_repeated_lines(
-        _docs(spark, [f"a\n{block}\nb", f"{block}\nc", None, "l1\nl2", "\n\n\n\n", "\n\n\n\n"])).collect()}
-    assert got == {0: (f"a\n{block}\nb", 0), 1: ("c", 4), 2: (None, 0), 3: ("l1\nl2", 0), 4: ("\n\n\n\n", 0), 5: ("\n\n\n\n", 0)}
+        _docs(spark, [f"a\n{block}\nb", f"{block}\nc", None, "l1\nl2", "\n\n\n\n", "\n\n\n\n", "a\r\n\r\n\t\n\r\nb", "c\r\n\r\n\t\n\r\nd"])).collect()}
+    assert got == {0: (f"a\n{block}\nb", 0), 1: ("c", 4), 2: (None, 0), 3: ("l1\nl2", 0), 4: ("\n\n\n\n", 0), 5: ("\n\n\n\n", 0),
+                   6: ("a\r\n\r\n\t\n\r\nb", 0), 7: ("c\r\n\r\n\t\n\r\nd", 0)}
 
 
 def test_long_passages_of_one_or_two_lines_go_too(spark):
