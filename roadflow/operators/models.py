@@ -66,13 +66,13 @@ def speed_forecast(messages: DataFrame, config: DataFrame, cut: str = "2026-03-0
     Training examples are cuts every ``step_s`` seconds in the ``train_span_s``
     before ``cut`` whose targets end by ``cut``, so nothing arriving at or
     after ``cut`` is used. A Huber-loss linear model (robust to stuck 0 and
-    255 readings) is fitted on the earlier cuts, then it and the simple
-    candidates are scored by mean absolute error on the last ``holdout_s``
-    seconds of cuts; the winner predicts at ``cut``. The fitted model (refit
-    on all training cuts) and the choice are saved as a new version under ``model_dir``.
+    255 readings) is fitted on cuts whose targets end before the last ``holdout_s``
+    seconds of cuts; there it and the simple candidates are scored by mean absolute
+    error. The winner (the linear model refitted on all cuts, or a pipeline that takes
+    the candidate's value) predicts at ``cut`` and is saved as a new version under ``model_dir``.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.feature import SQLTransformer, VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
     from ..functions.timefmt import utc_epoch_seconds
@@ -81,8 +81,8 @@ def speed_forecast(messages: DataFrame, config: DataFrame, cut: str = "2026-03-0
     cut_s = utc_epoch_seconds(cut)
     last_train = cut_s - horizon_s
     train_cuts = list(range(last_train - train_span_s + horizon_s, last_train + 1, step_s))
-    fit_cuts = [c for c in train_cuts if c + horizon_s <= last_train - holdout_s + horizon_s and c <= last_train - holdout_s]
-    hold_cuts = [c for c in train_cuts if c not in fit_cuts]
+    fit_cuts = [c for c in train_cuts if c + horizon_s <= last_train - holdout_s]
+    hold_cuts = [c for c in train_cuts if c > last_train - holdout_s]
     speeds = usable_speeds(messages, config)
     before = speeds.where(F.col("t_us") < cut_s * 1_000_000).persist()
     feats = forecast_features(before, train_cuts).persist()
@@ -94,9 +94,7 @@ def speed_forecast(messages: DataFrame, config: DataFrame, cut: str = "2026-03-0
             LinearRegression(featuresCol="features", labelCol="target", loss="huber", regParam=0.0),
         ])
 
-    hold_us = [c * 1_000_000 for c in hold_cuts]
-    fit_part = examples.where(~F.col("cut_us").isin(hold_us))
-    hold_part = examples.where(F.col("cut_us").isin(hold_us))
+    fit_part, hold_part = (examples.where(F.col("cut_us").isin([c * 1_000_000 for c in cuts])) for cuts in (fit_cuts, hold_cuts))
     scored_hold = pipeline().fit(fit_part).transform(hold_part)
     errors = scored_hold.agg(
         F.avg(F.abs(F.col("prediction") - F.col("target"))).alias("model"),
@@ -104,7 +102,9 @@ def speed_forecast(messages: DataFrame, config: DataFrame, cut: str = "2026-03-0
     scores = {k: v for k, v in errors.asDict().items() if v is not None}
     choice = min(scores, key=scores.get) if scores else "recent_mean"
 
-    model = pipeline().fit(examples)
+    chosen = pipeline() if choice == "model" else Pipeline(stages=[
+        SQLTransformer(statement=f"SELECT *, {CANDIDATES[choice]} AS prediction FROM __THIS__")])
+    model = chosen.fit(examples)
     if model_dir:
         from ..sources.versioned import mark_committed, next_version_path
 
@@ -118,10 +118,7 @@ def speed_forecast(messages: DataFrame, config: DataFrame, cut: str = "2026-03-0
     # Sensors with readings on both sides of the cut.
     after = speeds.where(F.col("t_us") >= cut_s * 1_000_000).select("link_id").distinct()
     now = now.join(after, "link_id", "left_semi")
-    if choice == "model":
-        predicted = model.transform(now).select("link_id", F.col("prediction").alias("predicted"))
-    else:
-        predicted = now.select("link_id", F.col(CANDIDATES[choice]).alias("predicted"))
+    predicted = model.transform(now).select("link_id", F.col("prediction").alias("predicted"))
     out = attach_locations(predicted, config)
     return out.select(F.col("link_id").alias("sensorId"), "lat", "lon", "predicted")
 

@@ -12,7 +12,7 @@ from roadflow.functions.timefmt import epoch_text, floor_epoch
 from roadflow.operators.components import connected_components
 from roadflow.plans import stream_jobs
 from roadflow.sources import stream
-from roadflow.sources.jdbc import EpochAppendSink
+from roadflow.sources.jdbc import EpochAppendSink, load_new_rows, read_table
 from roadflow.streaming import common
 
 from . import avro_writer
@@ -73,3 +73,12 @@ def test_a_long_chain_is_one_component(spark):
     links = spark.range(600).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     got = connected_components(links.union(spark.createDataFrame([(1000, 1001), (1001, None)], "a long, b long")))
     assert {(r.component, r["count"]) for r in got.groupBy("component").count().collect()} == {(0, 601), (1000, 2)}
+
+
+def test_rows_load_once_with_nulls(spark):
+    url, driver = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    rows = spark.createDataFrame([("a", None), ("a", None), (None, 1.5), ("b", 2.0)], "name string, speed double").repartition(3)
+    load_new_rows(rows.where("name = 'b'"), url, "ROWS_READ", driver)
+    for _ in range(2):
+        load_new_rows(rows, url, "ROWS_READ", driver)
+    assert sorted(map(str, read_table(spark, url, "ROWS_READ", driver).collect())) == sorted(map(str, rows.distinct().collect()))
