@@ -6,6 +6,10 @@ within one direction (and one time window), so no ordering step holds more rows
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,6 +76,87 @@ def congestion_events(queues: DataFrame, seconds: int = 300) -> DataFrame:
         F.sum("queues").alias("queues"), F.max("miles").alias("max_miles"), F.min("min_speed").alias("min_speed")).drop("event")
 
 
+def line_ends(config: DataFrame) -> DataFrame:
+    """Each freeway direction's first and last postmile, and whether its traffic runs towards larger ones.
+
+    It does unless the last located place lies less far in the direction's name than the first: 'North', 'South',
+    'East' or 'West'. Other directions are left out.
+    """
+    far = F.expr("case direction when 'North' then lat when 'South' then -lat when 'East' then lon when 'West' then -lon end")
+    rows = latest_config(config).where("onstreet is not null and postmile is not null and direction in ('North', 'South', 'East', 'West')")
+    spots = rows.select(*LINE, "postmile", F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), F.struct("lat", "lon")).alias("spot"), far.alias("far"))
+    places = spots.distinct().groupBy(*LINE, "postmile").agg(F.avg(F.when(F.col("spot").isNotNull(), F.col("far"))).alias("far"))
+    located = F.when(F.col("far").isNotNull(), F.col("postmile"))
+    return places.groupBy(*LINE).agg(
+        F.min("postmile").alias("low"), F.max("postmile").alias("high"),
+        F.coalesce(F.max_by("far", located) >= F.min_by("far", located), F.lit(True)).alias("upwards"))
+
+
+def advance(at: float, end: float, left: float, miles: list[float], speeds: list[float]) -> tuple[float, float | None]:
+    """Drive from ``at`` towards ``end`` for ``left`` seconds: the position then, and the seconds left on arrival (else None).
+
+    ``miles`` are the places with a speed in miles per hour, in driving order. The nearest one counts, at equal
+    distance the one ahead.
+    """
+    borders = [(a + b) / 2 for a, b in zip(miles, miles[1:])]
+    for k in range(bisect_right(borders, at), len(miles)):
+        stop = min(end, borders[k]) if k < len(borders) else end
+        need = (stop - at) / speeds[k] * 3600 if speeds[k] > 0 else float("inf") if stop > at else 0.0
+        if need > left:
+            return min(stop, at + speeds[k] * left / 3600), None
+        at, left = stop, left - need
+        if at >= end:
+            break
+    return at, left
+
+
+def _drives(seconds: int):
+    """Departures with their minutes until arrival, from rows in the order of freeway direction and window.
+
+    Only the trips still under way are remembered from one window to the next.
+    """
+    def drives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        line, window, trips = None, None, []
+        for batch in batches:
+            done = []
+            for r in batch.to_pylist():
+                here = r["onstreet"], r["direction"]
+                if here != line or r["window"] != window + seconds:  # nothing is known of the window that these trips go on in
+                    done += [(*line, departure, miles, None) for departure, miles, _ in trips]
+                    trips = []
+                line, window = here, r["window"]
+                ahead = 1 if r["upwards"] else -1
+                places = sorted((ahead * p["postmile"], p["speed"]) for p in r["places"])
+                start, end = sorted((ahead * r["low"], ahead * r["high"]))
+                trips.append((window, end - start, start))
+                moved = [(departure, miles, *advance(at, end, seconds, *map(list, zip(*places)))) for departure, miles, at in trips]
+                done += [(*line, departure, miles, (window + seconds - left - departure) / 60) for departure, miles, _, left in moved if left is not None]
+                trips = [trip for *trip, left in moved if left is None]
+            yield _drive_rows(done)
+        yield _drive_rows([(*line, departure, miles, None) for departure, miles, _ in trips])
+    return drives
+
+
+def _drive_rows(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else ((),) * 5
+    types = pa.string(), pa.string(), pa.int64(), pa.float64(), pa.float64()
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["onstreet", "direction", "departure", "miles", "minutes"])
+
+
+def freeway_travel_times(messages: DataFrame, config: DataFrame, seconds: int = 300) -> DataFrame:
+    """Minutes for a drive along the whole of each freeway direction, for a departure at the start of every window.
+
+    Speeds change on the way: at any moment the nearest place that has a speed in that moment's window counts, and
+    where it is 0 the drive waits. ``minutes`` is null if the trip is still under way when a window without any speed
+    begins. A freeway direction has one row per window here, so its whole history passes through one task as a stream.
+    """
+    windows = place_speeds(messages, config, seconds).groupBy(*LINE, F.unix_seconds("window_start").alias("window")).agg(
+        F.collect_list(F.struct("postmile", "speed")).alias("places"))
+    rows = windows.join(broadcast_if_small(line_ends(config)), [*LINE]).repartition(*LINE).sortWithinPartitions(*LINE, "window")
+    return (rows.mapInArrow(_drives(seconds), "onstreet string, direction string, departure long, miles double, minutes double")
+            .withColumn("departure", F.timestamp_seconds("departure")))
+
+
 def neighbours(config: DataFrame) -> DataFrame:
     """Each place of a detector with the detectors next to it on both sides: link_id, LINE, postmile, neighbour.
 

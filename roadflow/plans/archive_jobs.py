@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import analytics, archive, freeways, inventory, transit
 from ..operators.readings import decoded_messages
@@ -91,6 +92,27 @@ def detector_neighbour_check(spark: SparkSession, folder: str) -> DataFrame:
     return freeways.detector_neighbour_check(t.feed_messages, t.highway_config)
 
 
+def freeway_travel_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long a drive along the whole of each freeway takes, per five-minute departure."""
+    t = Tables(spark, folder)
+    return freeways.freeway_travel_times(t.feed_messages, t.highway_config)
+
+
+def fill_missing_speeds(spark: SparkSession, folder: str, start: str = "2026-03-02 14:00:00", table_dir: str | None = None) -> DataFrame:
+    """Write a table with a speed for every sensor and minute of the hour from ``start``; its estimates are returned.
+
+    So that the estimates can be judged, ten minutes of each sensor are hidden from them and estimated as well.
+    """
+    from ..operators.estimates import all_speeds
+    from ..sources.versioned import VersionedTable
+
+    t = Tables(spark, folder)
+    hidden = F.floor(F.pmod("minute", F.lit(60)) / 10) == F.pmod("link_id", F.lit(6))
+    table = VersionedTable(spark, table_dir or run_dir(spark, "all_speeds")).commit(
+        all_speeds(t.feed_messages, t.highway_config, start, hidden=hidden))
+    return table.where("estimate is not null").select("sensorId", "lat", "lon", "window_start", F.col("estimate").alias("speed"))
+
+
 def bus_route_delays(spark: SparkSession, folder: str) -> DataFrame:
     """Delay per route and ten-minute window."""
     return transit.route_delays(transit.bus_reports(Tables(spark, folder).feed_messages))

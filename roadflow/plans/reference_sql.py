@@ -557,6 +557,27 @@ queues AS (SELECT onstreet, direction, w, MIN(postmile) AS start_postmile, MAX(p
 FREEWAY_QUEUES_SQL = f"""WITH {READINGS}, {_QUEUES}
 SELECT onstreet, direction, to_timestamp(w) AS window_start, start_postmile, end_postmile, places, min_speed FROM queues"""
 
+FREEWAY_TRAVEL_TIMES_SQL = f"""WITH RECURSIVE {READINGS}, {_QUEUES},
+spot AS (SELECT DISTINCT onstreet, direction, postmile, lat, lon, CASE direction WHEN 'North' THEN lat WHEN 'South' THEN -lat WHEN 'East' THEN lon ELSE -lon END AS far
+  FROM highway_config WHERE config_id = (SELECT MAX(config_id) FROM highway_config) AND onstreet IS NOT NULL AND postmile IS NOT NULL
+  AND direction IN ('North', 'South', 'East', 'West')),
+spot_mean AS (SELECT onstreet, direction, postmile, AVG(far) AS far FROM spot WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY ALL),
+way AS (SELECT onstreet, direction, CASE WHEN ARG_MAX(far, postmile) < ARG_MIN(far, postmile) THEN -1 ELSE 1 END AS s FROM spot_mean GROUP BY ALL),
+line AS (SELECT onstreet, direction, COALESCE(ANY_VALUE(s), 1) AS s, MIN(postmile * COALESCE(s, 1)) AS a, MAX(postmile * COALESCE(s, 1)) AS b
+  FROM spot LEFT JOIN way USING (onstreet, direction) GROUP BY onstreet, direction),
+piece AS MATERIALIZED (SELECT onstreet, direction, w, speed, a, b, COALESCE((LAG(postmile * s) OVER o + postmile * s) / 2, '-inf'::DOUBLE) AS lo,
+    COALESCE((LEAD(postmile * s) OVER o + postmile * s) / 2, 'inf'::DOUBLE) AS hi
+  FROM at_place JOIN line USING (onstreet, direction) WINDOW o AS (PARTITION BY onstreet, direction, w ORDER BY postmile * s)),
+trip AS (
+  SELECT DISTINCT onstreet, direction, w AS departure, w, a AS x, 300::DOUBLE AS rest, b FROM piece
+  UNION ALL
+  SELECT onstreet, direction, departure, CASE WHEN need <= rest THEN w ELSE w + 300 END, CASE WHEN need <= rest THEN upto ELSE x + speed * rest / 3600 END,
+         CASE WHEN need <= rest THEN rest - need ELSE 300 END, b
+  FROM (SELECT t.*, speed, LEAST(hi, t.b) AS upto, CASE WHEN speed > 0 THEN (LEAST(hi, t.b) - x) / speed * 3600 ELSE 'inf'::DOUBLE END AS need
+        FROM trip t JOIN piece p ON p.onstreet = t.onstreet AND p.direction = t.direction AND p.w = t.w AND x >= lo AND x < hi WHERE x < t.b))
+SELECT onstreet, direction, to_timestamp(departure) AS departure, ANY_VALUE(b - a) AS miles, MIN((w + 300 - rest - departure) / 60) FILTER (WHERE x >= trip.b) AS minutes
+FROM trip JOIN (SELECT onstreet, direction, a FROM line) USING (onstreet, direction) GROUP BY onstreet, direction, trip.departure"""
+
 CONGESTION_EVENTS_SQL = f"""WITH RECURSIVE {READINGS}, {_QUEUES},
 q AS MATERIALIZED (SELECT *, ROW_NUMBER() OVER (ORDER BY onstreet, direction, w, start_postmile) AS id FROM queues),
 link AS MATERIALIZED (SELECT a.id AS a, b.id AS b FROM q a JOIN q b ON a.onstreet = b.onstreet AND a.direction IS NOT DISTINCT FROM b.direction

@@ -223,3 +223,14 @@ def test_forecast_beats_baseline(spark, mid_dir, tmp_path):
     from pyspark.ml import PipelineModel
 
     assert PipelineModel.load(str(tmp_path / "model" / "v00000001" / "regression")) is not None
+
+
+def test_a_drive_takes_the_speed_of_the_nearest_place_and_waits_where_it_is_zero():
+    from roadflow.operators.freeways import advance
+
+    places = [0.0, 10.0, 20.0]  # borders at 5 and 15
+    assert advance(0.0, 20.0, 3600.0, places, [60.0, 30.0, 60.0]) == (20.0, 3600.0 - 300 - 1200 - 300)
+    assert advance(0.0, 20.0, 600.0, places, [60.0, 30.0, 60.0]) == (7.5, None)
+    assert advance(5.0, 20.0, 600.0, places, [60.0, 0.0, 60.0]) == (5.0, None)
+    assert advance(3.0, 3.0, 600.0, [3.0], [0.0]) == (3.0, 600.0)
+    assert advance(0.0, 20.0, 1200.0, [8.0], [60.0]) == (20.0, 0.0)  # arrival as the window ends

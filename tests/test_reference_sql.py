@@ -63,6 +63,7 @@ CASES = {
     "inventory_upsert": (archive_jobs.inventory_upsert, R.INVENTORY_UPSERT_SQL),
     "feed_select": (speed_jobs.feed_select, R.FEED_SELECT_SQL),
     "freeway_queues": (archive_jobs.freeway_queues, R.FREEWAY_QUEUES_SQL),
+    "freeway_travel_times": (archive_jobs.freeway_travel_times, R.FREEWAY_TRAVEL_TIMES_SQL),
     "congestion_events": (archive_jobs.congestion_events, R.CONGESTION_EVENTS_SQL),
     "detector_neighbour_check": (archive_jobs.detector_neighbour_check, R.DETECTOR_NEIGHBOUR_CHECK_SQL),
     "corridor_travel_times": (corridor_jobs.corridor_travel_times, R.CORRIDOR_TRAVEL_TIMES_SQL),
