@@ -178,6 +178,37 @@ def rarest(found: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, np
             yield int(own), other, ordered[:size - shared + 1]
 
 
+def _all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc_id, component, text in zip(batch.column("doc_id").to_pylist(), batch.column("component").to_pylist(), batch.column("text")):
+            found = shingles(text.as_py())
+            n = len(found)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(n, x)) for x in (doc_id, component, n)] + [pa.array(found.view(np.int64))],
+                                             ["doc_id", "component", "size", "shingle"])
+
+
+def _too_far(crowd: DataFrame, met: DataFrame) -> DataFrame:
+    """The pairs (component, partner) in ``met`` that no link can join, each in both orders.
+
+    A set shares no more with a member of a component than with all its members' shingles together. Where that is
+    too little for each set of the smaller component, no member of the larger one needs to be compared.
+    """
+    held = staged(crowd.mapInArrow(_all_shingles, "doc_id long, component long, size long, shingle long"), "near_dedup")
+    members = held.groupBy("component").agg(F.count_distinct("doc_id").alias("n"), F.min("size").alias("least"))
+    both = met.select(F.least("component", "partner").alias("x"), F.greatest("component", "partner").alias("y")).distinct()
+    both = both.join(members.toDF("x", "nx", "least_x"), "x").join(members.toDF("y", "ny", "least_y"), "y").where("nx > 1 or ny > 1")
+    swapped = F.col("nx") < F.col("ny")
+    sides = staged(both.select(F.when(swapped, F.col("y")).otherwise(F.col("x")).alias("large"), F.when(swapped, F.col("x")).otherwise(F.col("y")).alias("component"),
+                               F.when(swapped, F.col("least_y")).otherwise(F.col("least_x")).alias("least")), "near_dedup")
+    together = held.select(F.col("component").alias("large"), "shingle").distinct()
+    shared = (sides.join(held, "component").join(together, ["large", "shingle"])
+              .groupBy("large", "component", "least", "doc_id", "size").agg(F.count("*").alias("shared")))
+    # sets of a and b shingles share at least 3 (a + b) / 7, and b is at least 3 a / 4
+    near = shared.where(7 * F.col("shared") >= 3 * (F.col("size") + F.greatest(F.col("least"), 0.75 * F.col("size"))))
+    far = sides.join(near, ["large", "component"], "left_anti")
+    return far.select("component", F.col("large").alias("partner")).union(far.select("large", "component"))
+
+
 def _crowd_pairs(crowd: DataFrame) -> DataFrame:
     """Every pair (a, b) of different components in ``crowd`` (doc_id, component, text) that can be similar."""
     counted = crowd.select("text").mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
@@ -200,6 +231,8 @@ def _crowd_pairs(crowd: DataFrame) -> DataFrame:
     held = rows.select("shingle", "own", "other", "component").distinct()
     met = held.join(held.select("shingle", F.col("other").alias("own"), F.col("own").alias("other"), F.col("component").alias("partner")),
                     ["shingle", "own", "other"]).where("own < other and component <> partner or own = other and component < partner")
+    met = staged(met, "near_dedup")
+    met = met.join(_too_far(crowd, met), ["component", "partner"], "left_anti")
     left = rows.withColumnRenamed("doc_id", "x")
     right = rows.select("shingle", F.col("other").alias("own"), F.col("own").alias("other"), F.col("component").alias("partner"), F.col("doc_id").alias("y"))
     return (met.join(left, ["shingle", "own", "other", "component"]).join(right, ["shingle", "own", "other", "partner"])

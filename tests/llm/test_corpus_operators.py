@@ -73,6 +73,32 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert got == {k: (len(s), want[k], want[k] == k) for k, s in enumerate(sets)}
 
 
+def test_a_large_group_of_near_copies_gains_only_its_own(spark):
+    rng = random.Random(4)
+    base = _words(rng, 104).split()  # 100 shingles
+
+    def changed(n):  # n words apart from each other: five shingles each
+        words = list(base)
+        for k in rng.sample(range(10), n):
+            words[10 * k + 5] = _words(rng, 1) + "x"
+        return " ".join(words)
+
+    texts = [changed(1) for _ in range(300)] + [changed(k % 4 + 2) for k in range(60)]
+    sets = [set(near_dedup.shingles(t).tolist()) for t in texts]
+    want = list(range(len(texts)))
+    for _ in range(len(texts)):
+        before = list(want)
+        for i, a in enumerate(sets):
+            for j in range(i):
+                if want[i] != want[j] and 100 * len(a & sets[j]) >= 75 * len(a | sets[j]):
+                    want[i] = want[j] = min(want[i], want[j])
+        if before == want:
+            break
+    assert 1 < len(set(want)) < 60
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(_docs(spark, texts)).collect()}
+    assert got == dict(enumerate(want))
+
+
 def test_a_crowd_around_one_passage_is_linked_to_it(spark):
     rng = random.Random(8)
     passage = _words(rng, 104)  # 100 shingles; 28 more words give a similarity of 0.78, 45 more 0.69
