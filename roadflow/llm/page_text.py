@@ -38,7 +38,24 @@ _WRITTEN = [
     '<p><i>Short end.</i></p><section class="comments comment"><p>First!</p><div class="comment reply"><p>This was a good article, I think.</p></div></section></article>',
     '<nav class="nav breadcrumb"><ul><li><a>News</a></li><li><a>Sport</a></li></ul></nav><article><p><i>Only a line.</i></p></article>'
     '<div class="related share social"><a>Read this too</a></div>',
+    '<p><i>A page without any other tags holds only its text.</i></p>', '<i>Plain text</i>', '<i>A short note without tags, and that is all of it.</i>',
+    '<body><p><i>One short paragraph.</i></p></body>', '<html><body><article><p><i>Closed today.</i></p></article></body></html>',
+    '<article><h1><i>Packing list</i></h1><p><i>Take these along:</i></p><ul><li><i>a tent</i></li><li><i>two warm blankets</i></li><li><i>water</i></li></ul>'
+    '<ol><li><i>Open the tent</i></li><li><i>Sleep</i></li></ol><figure><img><figcaption><i>The tent at night</i></figcaption></figure><p><i>Come back by noon.</i></p></article>',
+    '<nav><ul><li><a>Start</a></li><li><a>Maps</a></li></ul></nav><div><h2><i>Bread</i></h2><ul><li><i>flour</i></li><li><i>salt and water</i></li></ul><table><tr><td><i>Oven</i></td><td><i>220 degrees</i></td></tr></table>'
+    '<blockquote><p><i>The best bread I ever had.</i></p></blockquote></div><footer><ul><li><a>Imprint</a></li></ul></footer>',
+    '<article><p><i>The bridge opens in May, after two years of work.</i></p><aside><p>Related: all bridges of the region.</p><ul><li><a>More bridges</a></li></ul></aside>'
+    '<p><i>Cars may use it from June on.</i></p><form><label>Your address</label><p>Get our letter every week.</p></form><p><i>Cyclists have a lane of their own.</i></p></article>',
+    '<main><h1><i>Harvest</i></h1><p><i>It rained a lot, so the apples are large.</i></p><figure><figcaption><i>Apples in a basket</i></figcaption></figure></main>'
+    '<section id="responses" class="discussion thread"><h3>3 responses</h3><div><p>My apples are small this year.</p></div><div><p>Same here, sadly.</p></div></section>',
+    '<div id="page"><div id="top"><a>Home</a> <a>About</a></div><div id="text"><h1><i>Snow</i></h1><p><i>Snow fell in the night, and the roads are closed.</i></p><ul><li><i>Stay at home</i></li></ul></div>'
+    '<div id="disqus_thread" class="replies feedback"><p>Thank you for the warning!</p><p>It is still snowing here.</p></div><div id="bottom">© Valley news</div></div>',
+    '<header><p>News from the coast.</p></header><nav><p>All topics</p></nav><article><p><i>The lighthouse is dark tonight.</i></p></article><footer><p>Written by the coast office.</p></footer>',
+    '<article><h1><i>Foxes</i></h1><p><i>Foxes live in the city too, where they find food.</i></p><div class="replies"><p>One lives in my garden.</p></div></article>',
+    '<article><h1><i>Trams</i></h1><p><i>A new line opens, with ten stops.</i></p><ul class="discussion"><li><p>At last!</p></li><li><p>It took them long enough.</p></li></ul></article>',
 ]
+#: Times that each written page counts. Most pages of a corpus may share one layout, which would outweigh all others.
+WRITTEN_WEIGHT = 10
 
 
 @dataclass
@@ -201,7 +218,7 @@ def fit(pages: DataFrame, most_pages: int = 300, longest_page: int = 100_000) ->
     for page in written:
         for block in page:
             block.ancestors -= {"i"}
-    examples = [(_features(page, landmarks), [b.marked for b in page]) for page in written for landmarks in (True, False)] * 5
+    examples = [(_features(page, landmarks), [b.marked for b in page]) for page in written for landmarks in (True, False)] * WRITTEN_WEIGHT
     return PageField(examples + [example for row in chosen for example in _labelled(row["html"])])
 
 

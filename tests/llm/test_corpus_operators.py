@@ -238,6 +238,31 @@ def test_toxic_words_of_a_small_language_count(spark):
     assert all(got[k] for k in range(1600, 2000, 40)) and sum(got[k] == (k % 4 == 0) for k in range(1600, 2000)) >= 392
 
 
+#: Layouts that the model has not learnt from, with invented text, and what the main text is.
+OTHER_LAYOUTS = [
+    ('<article><h2>Tools</h2><ul><li>a hammer</li><li>ten nails</li></ul><p>Now begin.</p></article>','Tools\na hammer\nten nails\nNow begin.'),
+    ('<header><p>The daily paper</p></header><article><p>It is over.</p></article><footer><p>© Paper</p></footer>','It is over.'),
+    ('Just some words on a page.','Just some words on a page.'),
+    ('<main><p>The ship left at dawn, with forty people on board.</p><figure><img><figcaption>The ship in the harbour</figcaption></figure><p>It arrived at noon.</p></main>','The ship left at dawn, with forty people on board.\nThe ship in the harbour\nIt arrived at noon.'),
+    ('<article><p>The shop has moved to the old mill.</p><aside><p>See our other shops.</p></aside><p>It opens at nine, as before.</p></article>','The shop has moved to the old mill.\nIt opens at nine, as before.'),
+    ('<article><p>The shop has moved to the old mill.</p><form><p>Send me offers by mail.</p></form><p>It opens at nine, as before.</p></article>','The shop has moved to the old mill.\nIt opens at nine, as before.'),
+    ('<nav><a>Home</a></nav><article><h1>Owls</h1><p>Owls hunt at night, and they hear very well.</p></article><section class="user-comments"><p>I saw one yesterday.</p></section>','Owls\nOwls hunt at night, and they hear very well.'),
+    ('<article><h1>Owls</h1><p>Owls hunt at night, and they hear very well.</p><div class="discussion"><p>I saw one yesterday.</p><p>So did I.</p></div></article>','Owls\nOwls hunt at night, and they hear very well.'),
+    ('<div class="cookie-banner"><p>This page uses cookies.</p></div><main><h1>Tea</h1><ol><li>Boil water</li><li>Wait for four minutes</li></ol></main>','Tea\nBoil water\nWait for four minutes'),
+    ('<div class="sidebar"><ul><li><a>Latest</a></li></ul></div><div class="post"><p>The fair begins on Friday, and entry is free.</p><blockquote>I never miss it, says the mayor.</blockquote></div>','The fair begins on Friday, and entry is free.\nI never miss it, says the mayor.'),
+    ('<article><h2>Cats</h2><p>Cats sleep a lot, mostly by day.</p><section class="comments"><ul><li>Mine sleeps at night.</li></ul></section></article>','Cats\nCats sleep a lot, mostly by day.'),
+    ('<div class="content"><p>Steps:</p><ol><li>Cut</li><li>Fold</li></ol></div><div class="advert"><p>Paper at half price!</p></div>','Steps:\nCut\nFold'),
+]
+
+
+def test_main_text_of_other_layouts(spark):
+    usual = '<nav><ul><li><a>Menu</a></ul></nav><article><h1>Head</h1><p>First text, here.<p>Second text.</article><footer>&copy; x</footer>'
+    pages = [usual] * 300 + [html for html, _ in OTHER_LAYOUTS]
+    rows = spark.createDataFrame([(k, "u", html) for k, html in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.main_texts(rows).where("page_id >= 300").collect()}
+    assert [got[300 + k] for k in range(len(OTHER_LAYOUTS))] == [text for _, text in OTHER_LAYOUTS]
+
+
 def test_main_text_of_pages(spark):
     page = ('<html><head><title>t</title></head><body><nav><ul><li><a>Menu</a></ul></nav><article><h1>Head &amp; tail</h1><p>First  text,\n here.'
             '<p>Second <b>text</b>.</article><footer>&copy; x</footer>')
