@@ -35,6 +35,8 @@ MIN_DEPTH = 2
 NEIGHBOURS = 3
 #: Most ids (16 MB of them) that are sent to all tasks to pick the texts of; more are joined by a shuffle.
 SENT_IDS = 2_000_000
+#: Shingles of a component that are compared at once, about, and how many texts one task compares with them.
+INDEXED, COMPARED = 1 << 20, 1 << 12
 #: Counters of how common shingles are. Shingles that share one only look more common than they are.
 SLOT_BITS = 20
 #: Smallest size of each size class of sets, in steps of about 15%.
@@ -178,65 +180,87 @@ def rarest(found: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, np
             yield int(own), other, ordered[:size - shared + 1]
 
 
-def _all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A member of the block that each compared text is similar to, if any.
+
+    Rows come in the order of (partner, block, part): first the block's members, then the texts to compare with
+    them. The members are held as one sorted list of shingles with their owners, so a text is looked up once for
+    all of them.
+    """
+    now, ids, sets, held = None, [], [], None
+    columns = ["partner", "block", "part", "compared", "doc_id"]
     for batch in batches:
-        for doc_id, component, text in zip(batch.column("doc_id").to_pylist(), batch.column("component").to_pylist(), batch.column("text")):
+        out = []
+        for *place, compared, doc_id, text in zip(*(batch.column(c).to_pylist() for c in columns), batch.column("text")):
             found = shingles(text.as_py())
-            n = len(found)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(n, x)) for x in (doc_id, component, n)] + [pa.array(found.view(np.int64))],
-                                             ["doc_id", "component", "size", "shingle"])
-
-
-def _too_far(crowd: DataFrame, met: DataFrame) -> DataFrame:
-    """The pairs (component, partner) in ``met`` that no link can join, each in both orders.
-
-    A set shares no more with a member of a component than with all its members' shingles together. Where that is
-    too little for each set of the smaller component, no member of the larger one needs to be compared.
+            if place != now:
+                now, ids, sets, held = place, [], [], None
+            if not compared:
+                ids.append(doc_id)
+                sets.append(found)
+                continue
+            if held is None:
+                held, sizes = np.concatenate(sets), np.array([len(x) for x in sets])
+                order = np.argsort(held, kind="stable")
+                held, owner = held[order], np.repeat(np.arange(len(sets)), sizes)[order]
+                sets = []
+            end = np.searchsorted(held, found, "right")
+            n = end - np.searchsorted(held, found, "left")
+            owners = owner[np.repeat(end - np.cumsum(n), n) + np.arange(n.sum())]
+            shared = np.bincount(owners, minlength=len(ids))
+            linked = np.flatnonzero(100 * shared >= 75 * (len(found) + sizes - shared))
+            if len(linked):
+                out.append((doc_id, ids[linked[0]]))
+        a, b = zip(*out) if out else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array([True] * len(a), pa.bool_())], ["a", "b", "linked"])
+
+
+def _comparisons(crowd: DataFrame) -> DataFrame:
+    """Which documents of ``crowd`` can be similar to a member of which block of another component: doc_id, partner, block.
+
+    Of two components, the documents of the smaller one are compared with the blocks of the larger one.
     """
-    held = staged(crowd.mapInArrow(_all_shingles, "doc_id long, component long, size long, shingle long"), "near_dedup")
-    members = held.groupBy("component").agg(F.count_distinct("doc_id").alias("n"), F.min("size").alias("least"))
-    both = met.select(F.least("component", "partner").alias("x"), F.greatest("component", "partner").alias("y")).distinct()
-    both = both.join(members.toDF("x", "nx", "least_x"), "x").join(members.toDF("y", "ny", "least_y"), "y").where("nx > 1 or ny > 1")
-    swapped = F.col("nx") < F.col("ny")
-    sides = staged(both.select(F.when(swapped, F.col("y")).otherwise(F.col("x")).alias("large"), F.when(swapped, F.col("x")).otherwise(F.col("y")).alias("component"),
-                               F.when(swapped, F.col("least_y")).otherwise(F.col("least_x")).alias("least")), "near_dedup")
-    together = held.select(F.col("component").alias("large"), "shingle").distinct()
-    shared = (sides.join(held, "component").join(together, ["large", "shingle"])
-              .groupBy("large", "component", "least", "doc_id", "size").agg(F.count("*").alias("shared")))
-    # sets of a and b shingles share at least 3 (a + b) / 7, and b is at least 3 a / 4
-    near = shared.where(7 * F.col("shared") >= 3 * (F.col("size") + F.greatest(F.col("least"), 0.75 * F.col("size"))))
-    far = sides.join(near, ["large", "component"], "left_anti")
-    return far.select("component", F.col("large").alias("partner")).union(far.select("large", "component"))
-
-
-def _crowd_pairs(crowd: DataFrame) -> DataFrame:
-    """Every pair (a, b) of different components in ``crowd`` (doc_id, component, text) that can be similar."""
     counted = crowd.select("text").mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(1 << SLOT_BITS, np.int64)
     counts[counted["slot"].to_numpy()] = counted["n"].to_numpy()
     shared = crowd.sparkSession.sparkContext.broadcast(counts)
+    kept = ["doc_id", "component", "members", "block"]
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, component, text in zip(batch.column("doc_id").to_pylist(), batch.column("component").to_pylist(), batch.column("text")):
+            for *own, text in zip(*(batch.column(c).to_pylist() for c in kept), batch.column("text")):
                 parts = list(rarest(shingles(text.as_py()), shared.value))
                 n = [len(part) for _, _, part in parts]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(sum(n), doc_id)), pa.array(np.full(sum(n), component)), pa.array(np.repeat([x for x, _, _ in parts], n)),
+                    [*(pa.array(np.full(sum(n), x)) for x in own), pa.array(np.repeat([x for x, _, _ in parts], n)),
                      pa.array(np.repeat([x for _, x, _ in parts], n)), pa.array(np.concatenate([x for _, _, x in parts]).view(np.int64))],
-                    ["doc_id", "component", "own", "other", "shingle"])
+                    [*kept, "own", "other", "shingle"])
 
-    rows = staged(crowd.mapInArrow(keyed, "doc_id long, component long, own long, other long, shingle long"), "near_dedup")
+    rows = staged(crowd.mapInArrow(keyed, ", ".join(f"{c} long" for c in [*kept, "own", "other", "shingle"])), "near_dedup")
     # components meet first, so that the many documents of one are never paired with each other
-    held = rows.select("shingle", "own", "other", "component").distinct()
-    met = held.join(held.select("shingle", F.col("other").alias("own"), F.col("own").alias("other"), F.col("component").alias("partner")),
-                    ["shingle", "own", "other"]).where("own < other and component <> partner or own = other and component < partner")
-    met = staged(met, "near_dedup")
-    met = met.join(_too_far(crowd, met), ["component", "partner"], "left_anti")
-    left = rows.withColumnRenamed("doc_id", "x")
-    right = rows.select("shingle", F.col("other").alias("own"), F.col("own").alias("other"), F.col("component").alias("partner"), F.col("doc_id").alias("y"))
-    return (met.join(left, ["shingle", "own", "other", "component"]).join(right, ["shingle", "own", "other", "partner"])
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+    small = rows.select("shingle", "own", "other", "component", "members").distinct()
+    large = rows.select("shingle", F.col("other").alias("own"), F.col("own").alias("other"), F.col("component").alias("partner"),
+                        F.col("members").alias("partners"), "block").distinct()
+    met = small.join(large, ["shingle", "own", "other"]).where("members < partners or members = partners and component < partner")
+    return (met.select("shingle", "own", "other", "component", "partner", "block")
+            .join(rows.drop("block", "members"), ["shingle", "own", "other", "component"]).select("doc_id", "partner", "block").distinct())
+
+
+def _crowd_links(crowd: DataFrame) -> DataFrame:
+    """Links (a, b, linked) between the components in ``crowd`` (doc_id, component, members, block, text).
+
+    A document has at most one link to each block, which is enough to join the two components. Texts compared with
+    one block are spread over tasks, each with its own copy of the block.
+    """
+    pairs = staged(_comparisons(crowd), "near_dedup")
+    parts = pairs.groupBy("partner", "block").agg(F.ceil(F.count("*") / COMPARED).alias("parts"))
+    compared = (pairs.join(parts, ["partner", "block"]).join(crowd.select("doc_id", "text"), "doc_id")
+                .select("partner", "block", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"), F.lit(True).alias("compared"), "doc_id", "text"))
+    blocks = (crowd.withColumnRenamed("component", "partner").join(parts, ["partner", "block"])
+              .select("partner", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(False).alias("compared"), "doc_id", "text"))
+    place = ["partner", "block", "part"]
+    rows = blocks.union(compared).repartition(*place).sortWithinPartitions(*place, "compared", "doc_id")
+    return staged(rows.mapInArrow(_first_links, "a long, b long, linked boolean"), "near_dedup")
 
 
 def _candidates(sets: DataFrame, components: DataFrame) -> DataFrame:
@@ -292,15 +316,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     components = _extended(alone, checked)
     pairs = staged(_candidates(sets, components).select("a", "b").join(checked, ["a", "b"], "left_anti"), "near_dedup")
     found = _confirm(pairs, texts)
-    components, checked = _extended(components, found), checked.union(found)
+    components = _extended(components, found)
 
     # neighbours cover regions of up to NEIGHBOURS sets for certain
     placed = sets.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     crowded = _in_regions(placed, (F.count("*") > NEIGHBOURS) & (F.min("component") < F.max("component")))
-    crowd = staged(texts.join(placed.select("doc_id", "component").join(crowded, "doc_id", "left_semi"), "doc_id").select("doc_id", "component", "text"), "near_dedup")
+    crowd = placed.join(crowded, "doc_id", "left_semi").select("doc_id", "component", "n_shingles")
+    sizes = crowd.groupBy("component").agg(F.count("*").alias("members"), F.ceil(F.sum("n_shingles") / INDEXED).alias("blocks"))
+    crowd = crowd.join(sizes, "component").select("doc_id", "component", "members", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
+    crowd = staged(crowd.join(texts, "doc_id"), "near_dedup")
     if not crowd.isEmpty():
-        pairs = staged(_crowd_pairs(crowd).join(checked, ["a", "b"], "left_anti"), "near_dedup")
-        components = _extended(components, _confirm(pairs, texts))
+        components = _extended(components, _crowd_links(crowd))
 
     groups = first.join(components, F.col("first_id") == F.col("doc_id"), "left").select(
         "set_key", F.coalesce("component", "first_id").alias("component_id"))
