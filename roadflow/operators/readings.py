@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import avro
+from ..session import staged
 from ..sources import feeds
 from .inventory import located_ids, newest_version, sensor_locations
 from .joins import broadcast_if_small
@@ -182,10 +183,12 @@ def late_readings(messages: DataFrame, max_lag: int = 60, bucket_seconds: int =
     are cut into ``bucket_seconds`` buckets, the maximum is run inside each
     (link, bucket), and the maximum of all earlier buckets is carried in from
     a small per-bucket table. A detector sending a third of all rows is thus
-    spread over its buckets.
+    spread over its buckets. Both steps read the decoded readings from the shared
+    folder, so the feed is decoded once.
     """
-    readings = sensor_readings(messages).withColumn(
-        "bucket", F.floor(F.col("batch_id") / bucket_seconds))
+    readings = staged(sensor_readings(messages).select(
+        "partition", "offset", "link_id", "date_and_time", "timestamp", "batch_id",
+        F.floor(F.col("batch_id") / bucket_seconds).alias("bucket")), "late_readings")
     per_bucket = readings.groupBy("link_id", "bucket").agg(F.max("date_and_time").alias("bucket_max"))
     carry = per_bucket.select("link_id", "bucket", F.max("bucket_max").over(
         Window.partitionBy("link_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("carry"))
