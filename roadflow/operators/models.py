@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import staged
 from .readings import attach_locations, healthy, only_located, sensor_readings
 
 FEATURES = ("m10", "med10", "last", "prev10")
@@ -154,14 +155,14 @@ def profile_clusters(messages: DataFrame, config: DataFrame, k: int = 4, slot_mi
     speeds = usable_speeds(messages, config)
     minute = F.pmod(F.floor(F.col("t_us") / 60_000_000), F.lit(60))  # minute of the hour, in UTC
     slot = F.floor(minute / slot_minutes).cast("int")
-    wide = speeds.withColumn("slot", slot).groupBy("link_id").pivot("slot", list(range(n_slots))).agg(F.avg("speed"))
-    means = speeds.groupBy("link_id").agg(F.avg("speed").alias("mean_speed"))
-    cols = [str(i) for i in range(n_slots)]
-    filled = wide.join(means, "link_id").select(
-        "link_id", "mean_speed", *[F.coalesce(F.col(c), F.col("mean_speed")).alias(f"s{c}") for c in cols])
-    vec = VectorAssembler(inputCols=[f"s{c}" for c in cols], outputCol="features").transform(filled)
+    cols = [f"s{i}" for i in range(n_slots)]
+    # one pass over the feed; the clustering then reads one row per sensor
+    means = speeds.groupBy("link_id").agg(
+        F.avg("speed").alias("mean_speed"), *[F.avg(F.when(slot == i, F.col("speed"))).alias(c) for i, c in enumerate(cols)])
+    filled = staged(means.select("link_id", "mean_speed", *[F.coalesce(c, "mean_speed").alias(c) for c in cols]), "profiles")
+    vec = VectorAssembler(inputCols=cols, outputCol="features").transform(filled)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
     scored = model.transform(vec).select("link_id", F.col("cluster").cast("int"), "mean_speed",
-                                         F.array(*[F.col(f"s{c}") for c in cols]).alias("profile"))
+                                         F.array(*cols).alias("profile"))
     return attach_locations(scored, config).select(
         F.col("link_id").alias("sensorId"), "lat", "lon", "cluster", "mean_speed", "profile")
