@@ -73,7 +73,10 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert got == {k: (len(s), want[k], want[k] == k) for k, s in enumerate(sets)}
 
 
-def test_a_large_group_of_near_copies_gains_only_its_own(spark):
+@pytest.mark.parametrize("indexed, compared", [(near_dedup.INDEXED, near_dedup.COMPARED), (2000, 3)])
+def test_a_large_group_of_near_copies_gains_only_its_own(spark, monkeypatch, indexed, compared):
+    monkeypatch.setattr(near_dedup, "INDEXED", indexed)  # one block, then many, each compared by several tasks
+    monkeypatch.setattr(near_dedup, "COMPARED", compared)
     rng = random.Random(4)
     base = _words(rng, 104).split()  # 100 shingles
 
