@@ -79,23 +79,23 @@ def speed_snapshots(messages: DataFrame, config: DataFrame, window: int = WINDOW
 
     Each taken batch of an id holds until its next one; its rows are spread
     over the seconds up to the next taken batch (the last one runs to the final
-    batch) and matched to the batches that had messages. That is an equi-join
-    on batch_id; AQE broadcasts the batch list when its measured size is small.
+    batch) and matched to the batches that had messages. Locations and texts are
+    added before that, and the batch list is broadcast (the result has a row per
+    sensor for each of its seconds), so the many rows of the result never move.
     """
     rolled = rolled_speeds(taken_readings(messages, config), window)
     batches = raw_batches(messages)
     last_batch = batches.select(F.max("batch_id")).scalar()
-    upto = F.coalesce(F.col("next_batch") - 1, last_batch)
+    placed = attach_locations(rolled, config).select(
+        "batch_id", F.coalesce(F.col("next_batch") - 1, last_batch).alias("upto"), epoch_text("date_and_time").alias("date_and_time"),
+        F.col("link_id").alias("sensorId"), "lat", "lon", F.col("speed_avg").alias("speed"))
+    record = ["date_and_time", "sensorId", "lat", "lon", "speed"]
     # hours first, then the seconds inside each: no row holds more than an hour, however long a sensor is silent
-    hours = rolled.select(
-        "link_id", "date_and_time", "speed_avg", "batch_id", upto.alias("upto"),
-        F.explode(F.sequence(F.floor(F.col("batch_id") / 3600), F.floor(upto / 3600))).alias("hour"))
+    hours = placed.select("batch_id", "upto", *record, F.explode(F.sequence(
+        F.floor(F.col("batch_id") / 3600), F.floor(F.col("upto") / 3600))).alias("hour"))
     seconds = F.sequence(F.greatest("batch_id", F.col("hour") * 3600), F.least("upto", F.col("hour") * 3600 + 3599))
-    spread = hours.select("link_id", "date_and_time", "speed_avg", F.explode(seconds).alias("batch_id"))
-    held = spread.join(batches, "batch_id", "inner")
-    return attach_locations(held, config).select(
-        "batch_id", epoch_text("date_and_time").alias("date_and_time"),
-        F.col("link_id").alias("sensorId"), "lat", "lon", F.col("speed_avg").alias("speed"))
+    spread = hours.select(F.explode(seconds).alias("batch_id"), *record)
+    return spread.join(F.broadcast(batches), "batch_id").select("batch_id", *record)
 
 
 def speeds_as_of(messages: DataFrame, config: DataFrame, last_batch=None, window: int = WINDOW,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadflow.plans import archive_jobs, corridor_jobs, speed_jobs
 
@@ -35,3 +36,15 @@ def test_scan_prunes_columns_and_pushes_topic(spark, small_dir):
     plan = speed_jobs.current_speeds(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(topic,metro.dev.highway.realtime)" in plan
     assert "key:binary" not in plan
+
+
+def test_snapshot_rows_do_not_move(spark, small_dir):
+    """The rows of the result are made last: nothing is shuffled or sorted after the seconds are laid out."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = speed_jobs.speed_snapshots(spark, small_dir)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    above = plan[:plan.index("Generate explode")]
+    assert "BroadcastHashJoin" in above and "SortMergeJoin" not in above
