@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.joins import estimated_bytes
+
 DEFAULT_PREFIX = "metro"
 ENVIRONMENTS = ("prod", "dev")
 
@@ -29,6 +31,9 @@ FEED_KINDS = {
 MESSAGE_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 MESSAGE_ID = ("topic", "partition", "offset")
 
+#: Estimated size of the messages among which one task looks for copies.
+PART_BYTES = 2 << 20
+
 
 def topic_name(environment: str, feed: str, kind: str, prefix: str = DEFAULT_PREFIX) -> str:
     """Full topic name, checked against the known feeds and kinds."""
@@ -70,13 +75,17 @@ def feed_select(messages: DataFrame, environment: str = "dev", feed: str = "high
     return distinct_messages(select_topics(messages, topic))
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset).
+def distinct_messages(messages: DataFrame, ids: tuple[str, ...] = MESSAGE_ID) -> DataFrame:
+    """One row per (topic, partition, offset); copies are identical, so any row of a group will do.
 
-    Copies are identical, so any row of a group will do; the aggregate is
-    computed partially before the shuffle, so a repeated slice costs little.
+    Nearly every message is a group of its own, so the rows are dealt by identity first, into parts
+    that grow in number with the archive: the memory of a task doesn't grow.
     """
-    return messages.dropDuplicates(list(MESSAGE_ID))
+    size = estimated_bytes(messages)
+    if messages.isStreaming or size is None or size > 1 << 50:  # without an estimate Spark deals the rows
+        return messages.dropDuplicates(list(ids))
+    parts = max(messages.sparkSession.sparkContext.defaultParallelism, -(-size // PART_BYTES))
+    return messages.repartition(parts, *ids).dropDuplicates(list(ids))
 
 
 def batch_id(timestamp: Column | str = "timestamp") -> Column:

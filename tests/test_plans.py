@@ -38,6 +38,22 @@ def test_scan_prunes_columns_and_pushes_topic(spark, small_dir):
     assert "key:binary" not in plan
 
 
+def test_copies_are_sought_in_parts_that_grow_in_number(spark):
+    """Twice the messages: about twice the parts, and no hash table of all messages before they are dealt."""
+    from roadflow.sources import feeds
+
+    def parts(n):
+        messages = spark.range(n).select(
+            (F.col("id") % 3).cast("string").alias("topic"), (F.col("id") % 2).alias("partition"), (F.col("id") % (n // 2)).alias("offset"))
+        one = feeds.distinct_messages(messages)
+        plan = one._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1 and "HashAggregate" not in plan.split("Exchange hashpartitioning")[1]
+        return int(plan.split("Exchange hashpartitioning(")[1].split("), ")[0].split(", ")[-1])
+
+    assert 1.9 < parts(40_000_000) / parts(20_000_000) < 2.1
+    assert feeds.distinct_messages(spark.range(1000).selectExpr("'t' topic", "0 partition", "id % 500 offset")).count() == 500
+
+
 def test_snapshot_rows_do_not_move(spark, small_dir):
     """The rows of the result are made last: nothing is shuffled or sorted after the seconds are laid out."""
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
