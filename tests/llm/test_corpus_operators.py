@@ -176,9 +176,10 @@ def test_perplexity_probabilities_sum_to_one_and_junk_goes(spark):
     clean = [_words(rng, 80) for _ in range(60)]
     junk = "".join(rng.choice("QZXJ#0") + rng.choice("qzx ") for _ in range(600))
     docs = _docs(spark, [*clean, junk, None, " ".join(["same five words come again"] * 9)])
-    model = perplexity.fit(docs.select("text"))
+    model = perplexity.fit(docs)["en"]
     for context in (0, int(model.levels[3][2][7]), 12345):
-        assert (10 ** model._log10((context << 6) + np.arange(64), 4)).sum() == pytest.approx(1, abs=1e-3)
+        keys = np.uint64(context << 16) + np.arange(1 << 16, dtype=np.uint64)
+        assert (10 ** model._log10(keys, 4)).sum() == pytest.approx(1, abs=1e-3)
     got = {r.doc_id: r for r in perplexity.quality(docs).collect()}
     assert {k for k, r in got.items() if not r.kept} == {60, 61, 62}
     assert got[62].n_repeat_words == 45 and got[61].base_failed
@@ -195,6 +196,24 @@ def test_texts_sprinkled_with_junk_go(spark):
     assert got == set(range(200, 206))
 
 
+def test_every_letter_of_any_script_counts(spark):
+    rng = random.Random(4)
+    usual = [_words(rng, 80).translate(str.maketrans("aeioustrn", "абвгдежзи")) for _ in range(100)]
+    odd = _words(rng, 80).translate(str.maketrans("aeioustrn", "цчшщъыьэю"))  # 22 letters further on, made up for the test
+    docs = spark.createDataFrame([(k, "ru", t) for k, t in enumerate([*usual, odd])] + [(1000 + k, "xx", odd) for k in range(9)], "doc_id long, lang string, text string")
+    assert {r.doc_id for r in perplexity.quality(docs).where("not kept").collect()} == {100}
+
+
+def test_models_have_a_greatest_size(spark, monkeypatch):
+    rng = random.Random(6)
+    docs = _docs(spark, [_words(rng, 80) for _ in range(60)])
+    assert len(perplexity.fit(docs)["en"].levels[3][0]) > 500
+    monkeypatch.setattr(perplexity, "MOST", 1000)
+    model = perplexity.fit(docs)["en"]
+    assert 0 < len(model.levels[3][0]) <= 500
+    assert (10 ** model._log10(np.arange(1 << 16, dtype=np.uint64), 4)).sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_word_statistics():
     assert perplexity.word_statistics("a b\n#x\n\na b\n a b") == (7, 8, 1, 1, 0)
     assert perplexity.word_statistics("1 2 3 4 5 6 x 1 2 3 4 5 6") == (13, 13, 0, 0, 12)
