@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timefmt import floor_epoch, representable
+from ..sources.feeds import dealt
 from .inventory import latest_config
 from .joins import broadcast_if_small
 from .readings import attach_locations, healthy, only_located, sensor_readings
@@ -53,14 +54,15 @@ def measured_once(messages: DataFrame, config: DataFrame | None = None) -> DataF
     r = healthy(sensor_readings(messages, distinct=False))
     if config is not None:
         r = only_located(r, config)
-    one = (r.groupBy("link_id", "date_and_time")
+    one = (dealt(r, messages, "link_id", "date_and_time").groupBy("link_id", "date_and_time")
            .agg(F.min_by("speed", F.struct("partition", "offset")).alias("speed")))
     return one.where(~F.isnan("speed") & (F.col("speed") >= 0))
 
 
 def link_speeds(messages: DataFrame, config: DataFrame, seconds: int = 60) -> DataFrame:
     """Per located link_id and window of measurement time: readings, mean, min and max speed."""
-    return (measured_once(messages, config).groupBy("link_id", floor_epoch("date_and_time", seconds).alias("window_start"))
+    one = measured_once(messages, config).select("link_id", floor_epoch("date_and_time", seconds).alias("window_start"), "speed")
+    return (dealt(one, messages, "link_id", "window_start").groupBy("link_id", "window_start")
             .agg(F.count("*").alias("readings"), F.avg("speed").alias("avg_speed"),
                  F.min("speed").alias("min_speed"), F.max("speed").alias("max_speed")))
 
@@ -81,9 +83,11 @@ def sliding_speeds(messages: DataFrame, config: DataFrame, length: str = "5 minu
     """
     one = measured_once(messages, config)
     measured = F.timestamp_seconds(representable("date_and_time"))
-    sums = (one.groupBy("link_id", F.window(measured, slide)["start"].alias("slide_start"))
+    slides = one.select("link_id", F.window(measured, slide)["start"].alias("slide_start"), "speed")
+    sums = (dealt(slides, messages, "link_id", "slide_start").groupBy("link_id", "slide_start")
             .agg(F.count("*").alias("n"), F.sum("speed").alias("total")))
-    per = (sums.groupBy("link_id", F.window("slide_start", length, slide).alias("w"))
+    windows = sums.select("link_id", F.window("slide_start", length, slide).alias("w"), "n", "total")
+    per = (dealt(windows, messages, "link_id", "w").groupBy("link_id", "w")
            .agg(F.sum("n").alias("readings"), (F.sum("total") / F.sum("n")).alias("avg_speed")))
     return attach_locations(per, config).select(
         F.col("link_id").alias("sensorId"), "lat", "lon", F.col("w.start").alias("window_start"),

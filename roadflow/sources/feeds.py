@@ -75,17 +75,21 @@ def feed_select(messages: DataFrame, environment: str = "dev", feed: str = "high
     return distinct_messages(select_topics(messages, topic))
 
 
-def distinct_messages(messages: DataFrame, ids: tuple[str, ...] = MESSAGE_ID) -> DataFrame:
-    """One row per (topic, partition, offset); copies are identical, so any row of a group will do.
+def dealt(rows: DataFrame, messages: DataFrame, *keys: str) -> DataFrame:
+    """``rows``, made from ``messages``, dealt by ``keys`` into parts that grow in number with the messages.
 
-    Nearly every message is a group of its own, so the rows are dealt by identity first, into parts
-    that grow in number with the archive: the memory of a task doesn't grow.
+    Where nearly every row is a group of its own, grouping them then takes a task no more memory as the archive grows.
     """
     size = estimated_bytes(messages)
     if messages.isStreaming or size is None or size > 1 << 50:  # without an estimate Spark deals the rows
-        return messages.dropDuplicates(list(ids))
+        return rows
     parts = max(messages.sparkSession.sparkContext.defaultParallelism, -(-size // PART_BYTES))
-    return messages.repartition(parts, *ids).dropDuplicates(list(ids))
+    return rows.repartition(parts, *keys)
+
+
+def distinct_messages(messages: DataFrame, ids: tuple[str, ...] = MESSAGE_ID) -> DataFrame:
+    """One row per (topic, partition, offset); copies are identical, so any row of a group will do."""
+    return dealt(messages, messages, *ids).dropDuplicates(list(ids))
 
 
 def batch_id(timestamp: Column | str = "timestamp") -> Column:

@@ -64,3 +64,17 @@ def test_snapshot_rows_do_not_move(spark, small_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     above = plan[:plan.index("Generate explode")]
     assert "BroadcastHashJoin" in above and "SortMergeJoin" not in above
+
+
+def test_speeds_are_grouped_in_parts_that_grow_in_number(spark, small_dir, monkeypatch):
+    """Each grouping of a feed's speeds deals its rows into as many parts as the size of the feed asks for."""
+    from roadflow.sources import feeds
+
+    def parts(job):
+        plan = _plan(job(spark, small_dir))
+        return [int(line.split("), REPARTITION_BY_NUM")[0].split(", ")[-1]) for line in plan.splitlines() if "REPARTITION_BY_NUM" in line and "link_id" in line]
+
+    few = parts(archive_jobs.sliding_speeds)
+    monkeypatch.setattr(feeds, "PART_BYTES", 1000)
+    assert len(few) == len(parts(archive_jobs.sliding_speeds)) == 3 and len(parts(archive_jobs.minute_speeds)) == 2
+    assert min(parts(archive_jobs.sliding_speeds)) > max(few)
