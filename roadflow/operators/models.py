@@ -6,6 +6,10 @@ ML models, so training data never passes through the driver.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +18,9 @@ from .readings import attach_locations, healthy, only_located, sensor_readings
 
 FEATURES = ("m10", "med10", "last", "prev10")
 
+#: Different speeds of one sensor that a slot of time keeps apart.
+SPEED_BINS = 1000
+
 
 def usable_speeds(messages: DataFrame, config: DataFrame) -> DataFrame:
     """Distinct healthy readings of located ids with a finite, non-negative speed, by arrival time."""
@@ -23,36 +30,95 @@ def usable_speeds(messages: DataFrame, config: DataFrame) -> DataFrame:
             .select("link_id", F.unix_micros("timestamp").alias("t_us"), "partition", "offset", "speed"))
 
 
-def forecast_features(speeds: DataFrame, cuts_s: list[int], memory_s: int = 1200) -> DataFrame:
-    """Per (link_id, cut): mean and median of the last 10 minutes, the last reading and the
-    mean of the 10 minutes before those.
+def speed_slots(speeds: DataFrame, first_s: int, end_s: int, slot_s: int) -> DataFrame:
+    """Per link_id: its speeds summed up in slots of ``slot_s`` seconds from ``first_s`` to ``end_s``, and whether more follow.
 
-    Each reading is copied to the cuts within ``memory_s`` after it (a bounded
-    number), so all cuts come from one grouped aggregation. A sensor silent
-    for the last 10 minutes falls back to its last reading.
+    ``slots`` holds number, sum and last of a slot's speeds, and how often each speed came. Above ``SPEED_BINS`` different
+    speeds the nearest are merged. All readings before ``first_s`` share slot -1, so that a sensor's
+    row stays small however long the archive is and however often the sensor reports.
+    """
+    n = (end_s - first_s) // slot_s
+    slot = F.floor((F.col("t_us") - first_s * 1_000_000) / (slot_s * 1_000_000))
+    placed = speeds.withColumn("slot", F.greatest(F.lit(-1), F.least(F.lit(n), slot)).cast("int"))
+    inside = (F.col("slot") >= 0) & (F.col("slot") < n)
+    per_slot = placed.groupBy("link_id", "slot").agg(
+        F.count("*").alias("n"), F.sum("speed").alias("total"),
+        F.max_by("speed", F.struct("t_us", "partition", "offset")).alias("last"),
+        F.histogram_numeric(F.when(inside, F.col("speed")), F.lit(SPEED_BINS)).alias("bins"))
+    before = F.when(F.col("slot") < n, F.struct("slot", "n", "total", "last", "bins"))
+    return per_slot.groupBy("link_id").agg(F.collect_list(before).alias("slots"), F.max(F.col("slot") == n).alias("goes_on"))
+
+
+def slot_features(part: pa.RecordBatch, cuts: list[int], recent: int, horizon: int) -> pa.RecordBatch:
+    """Examples of some sensors from their row of ``speed_slots``; all times count in slots, and the last cut has no target."""
+    n_links, end = part.num_rows, cuts[-1]
+    lists = part.column("slots")
+    row = np.repeat(np.arange(n_links), lists.value_lengths().to_numpy())
+    slot, n, total, last, bins = lists.flatten().flatten()
+    slot = slot.to_numpy()
+    # one line per sensor; slot k is in column k + 1
+    count, sums, ends = (np.zeros((n_links, end + 1)) for _ in range(3))
+    for table, values in ((count, n), (sums, total), (ends, last)):
+        table[row, slot + 1] = values.to_numpy()
+    newest = np.maximum.accumulate(np.where(count > 0, np.arange(end + 1), 0), axis=1)
+    ends = np.take_along_axis(ends, newest, axis=1)
+
+    # every speed with its frequency, in order within its sensor
+    of = np.repeat(np.arange(len(slot)), bins.value_lengths().fill_null(0).to_numpy())
+    speed, times = (x.to_numpy() for x in bins.flatten().flatten())
+    order = np.lexsort((speed, row[of]))
+    speed, times, at = speed[order], times[order], slot[of][order]
+
+    def mean(start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+        k = count[:, start + 1:stop + 1].sum(axis=1)
+        return k, sums[:, start + 1:stop + 1].sum(axis=1) / np.maximum(k, 1)
+
+    out = []
+    for cut in cuts:
+        n10, m10 = mean(cut - recent, cut)
+        n20, prev10 = mean(cut - 2 * recent, cut - recent)
+        now = ends[:, cut]
+        inside = (at >= cut - recent) & (at < cut)
+        reached = np.append(np.cumsum(times[inside]), np.inf)
+        middle = np.searchsorted(reached, np.cumsum(n10) - n10 + np.ceil(n10 / 2))
+        med10 = np.append(speed[inside], 0.0)[middle]
+        m10, med10 = np.where(n10 > 0, m10, now), np.where(n10 > 0, med10, now)
+        if cut == end:
+            target, keep = np.full(n_links, np.nan), (count.sum(axis=1) > 0) & part.column("goes_on").to_numpy(zero_copy_only=False)
+        else:
+            n_after, target = mean(cut, cut + horizon)
+            keep = (n10 + n20 > 0) & (n_after > 0)
+        values = (m10, med10, now, np.where(n20 > 0, prev10, m10), target)
+        out.append((np.flatnonzero(keep), np.full(keep.sum(), cut), *(v[keep] for v in values)))
+    who, cut, *values = (np.concatenate(x) for x in zip(*out))
+    return pa.RecordBatch.from_arrays(
+        [part.column("link_id").take(pa.array(who)), pa.array(cut, pa.int32()), *(pa.array(v, from_pandas=True) for v in values)],
+        names=["link_id", "cut", *FEATURES, "target"])
+
+
+def forecast_examples(speeds: DataFrame, cuts_s: list[int], cut_s: int, horizon_s: int = 600) -> DataFrame:
+    """Per (link_id, cut): mean and median of the last 10 minutes, the last reading, the mean of the 10 minutes
+    before those, and as ``target`` the mean of the ``horizon_s`` seconds from the cut.
+
+    ``cut`` is in epoch seconds. Examples of the earlier ``cuts_s`` need a reading in the 20 minutes before and one in the
+    horizon. At ``cut_s`` there is no target; sensors with a reading on both sides have a row, however long
+    they were silent. Without readings in the last 10 minutes the last reading counts.
+    Each reading is summed up once in its slot of time, whose length divides all windows, and the windows are made of slots.
     """
-    cuts = F.array(*[F.lit(c * 1_000_000) for c in cuts_s])
-    mem = memory_s * 1_000_000
-    per = speeds.select("*", F.explode(F.filter(
-        cuts, lambda c: (c > F.col("t_us")) & (c - F.col("t_us") <= mem))).alias("cut_us"))
-    age = F.col("cut_us") - F.col("t_us")
-    recent = F.when(age <= 600_000_000, F.col("speed"))
-    feats = per.groupBy("link_id", "cut_us").agg(
-        F.avg(recent).alias("m10"),
-        F.percentile_approx(recent, 0.5, 1000).alias("med10"),
-        F.avg(F.when((age > 600_000_000) & (age <= 1_200_000_000), F.col("speed"))).alias("prev10"),
-        F.max_by("speed", F.struct("t_us", "partition", "offset")).alias("last"))
-    return (feats.withColumn("m10", F.coalesce("m10", "last")).withColumn("med10", F.coalesce("med10", "m10"))
-            .withColumn("prev10", F.coalesce("prev10", "m10")))
-
-
-def forecast_targets(speeds: DataFrame, cuts_s: list[int], horizon_s: int = 600) -> DataFrame:
-    """Per (link_id, cut): mean speed of readings arriving in [cut, cut + horizon)."""
-    cuts = F.array(*[F.lit(c * 1_000_000) for c in cuts_s])
-    h = horizon_s * 1_000_000
-    per = speeds.select("*", F.explode(F.filter(
-        cuts, lambda c: (F.col("t_us") >= c) & (F.col("t_us") < c + h))).alias("cut_us"))
-    return per.groupBy("link_id", "cut_us").agg(F.avg("speed").alias("target"))
+    all_cuts = [*cuts_s, cut_s]
+    first_s = min(all_cuts) - 1200
+    slot_s = math.gcd(600, horizon_s, *(c - first_s for c in all_cuts))
+    cuts, recent, horizon = [(c - first_s) // slot_s for c in all_cuts], 600 // slot_s, horizon_s // slot_s
+
+    def run(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                yield slot_features(batch.slice(start, 1000), cuts, recent, horizon)
+
+    link = speeds.schema["link_id"].dataType.simpleString()
+    schema = f"link_id {link}, cut int, {', '.join(f'{c} double' for c in FEATURES)}, target double"
+    rows = speed_slots(speeds, first_s, cut_s, slot_s).mapInArrow(run, schema)
+    return rows.withColumn("cut", F.lit(first_s).cast("long") + F.col("cut") * slot_s)
 
 
 # Candidate predictors besides the fitted model: the baseline and two robust summaries.
@@ -84,10 +150,8 @@ def speed_forecast(messages: DataFrame, config: DataFrame, cut: str = "2026-03-0
     train_cuts = list(range(last_train - train_span_s + horizon_s, last_train + 1, step_s))
     fit_cuts = [c for c in train_cuts if c + horizon_s <= last_train - holdout_s]
     hold_cuts = [c for c in train_cuts if c > last_train - holdout_s]
-    speeds = usable_speeds(messages, config)
-    before = speeds.where(F.col("t_us") < cut_s * 1_000_000).persist()
-    feats = forecast_features(before, train_cuts).persist()
-    examples = feats.join(forecast_targets(before, train_cuts, horizon_s), ["link_id", "cut_us"]).persist()
+    rows = staged(forecast_examples(usable_speeds(messages, config), train_cuts, cut_s, horizon_s), "speed_examples")
+    examples = rows.where(F.col("cut") < cut_s)
 
     def pipeline():
         return Pipeline(stages=[
@@ -95,7 +159,7 @@ def speed_forecast(messages: DataFrame, config: DataFrame, cut: str = "2026-03-0
             LinearRegression(featuresCol="features", labelCol="target", loss="huber", regParam=0.0),
         ])
 
-    fit_part, hold_part = (examples.where(F.col("cut_us").isin([c * 1_000_000 for c in cuts])) for cuts in (fit_cuts, hold_cuts))
+    fit_part, hold_part = (examples.where(F.col("cut").isin(cuts)) for cuts in (fit_cuts, hold_cuts))
     scored_hold = pipeline().fit(fit_part).transform(hold_part)
     errors = scored_hold.agg(
         F.avg(F.abs(F.col("prediction") - F.col("target"))).alias("model"),
@@ -114,11 +178,7 @@ def speed_forecast(messages: DataFrame, config: DataFrame, cut: str = "2026-03-0
         spark.createDataFrame([(choice, float(scores.get(choice, float("nan"))))], "choice string, holdout_mae double") \
             .coalesce(1).write.mode("errorifexists").json(f"{target}/choice")
         mark_committed(spark, target)
-    # The whole history counts here: a sensor that has long been silent still has a last reading.
-    now = forecast_features(before, [cut_s], memory_s=cut_s)
-    # Sensors with readings on both sides of the cut.
-    after = speeds.where(F.col("t_us") >= cut_s * 1_000_000).select("link_id").distinct()
-    now = now.join(after, "link_id", "left_semi")
+    now = rows.where(F.col("cut") == cut_s)
     predicted = model.transform(now).select("link_id", F.col("prediction").alias("predicted"))
     out = attach_locations(predicted, config)
     return out.select(F.col("link_id").alias("sensorId"), "lat", "lon", "predicted")
@@ -132,7 +192,7 @@ def forecast_baseline(messages: DataFrame, config: DataFrame, cut: str = "2026-0
 
     cut_s = utc_epoch_seconds(cut)
     speeds = usable_speeds(messages, config)
-    feats = forecast_features(speeds.where(F.col("t_us") < cut_s * 1_000_000), [cut_s], memory_s=cut_s)
+    feats = forecast_examples(speeds, [], cut_s)
     actual = speeds.where(F.col("t_us") >= cut_s * 1_000_000).groupBy("link_id").agg(F.avg("speed").alias("actual"))
     both = feats.join(actual, "link_id").select("link_id", F.coalesce("m10", "last").alias("baseline"), "actual")
     return attach_locations(both, config).select(F.col("link_id").alias("sensorId"), "lat", "lon", "baseline", "actual")

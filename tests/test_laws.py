@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -225,6 +226,35 @@ def test_forecast_beats_baseline(spark, mid_dir, tmp_path):
     assert PipelineModel.load(str(tmp_path / "model" / "v00000001" / "regression")) is not None
 
 
+def test_forecast_examples_equal_their_windows(spark):
+    """Every example against its readings, picked one cut at a time."""
+    rng = np.random.default_rng(5)
+    end, cuts = 7200, list(range(3600, 6601, 60))
+    # Made-up sensors: 1 to 5 report at random, 6 fell silent long ago, 7 reports often, 8 only after the end, 9 only before it.
+    times = {**{k: rng.integers(0, 7800, 40 * k) for k in range(1, 6)}, 6: [10, 7300], 7: rng.integers(3000, 7800, 5000), 8: [7200], 9: [7199]}
+    rows = [(link, int(t) * 1_000_000 + int(rng.integers(0, 3)) * 499_999, 0, k, float(rng.integers(0, 90)))
+            for link, ts in times.items() for k, t in enumerate(ts)]
+    speeds = spark.createDataFrame(rows, "link_id int, t_us long, partition int, offset long, speed double")
+    got = {(r.link_id, r.cut): (r.m10, r.med10, r.last, r.prev10, r.target) for r in models.forecast_examples(speeds, cuts, end).collect()}
+
+    def between(link, start, stop):
+        return [r[4] for r in sorted(rows, key=lambda r: r[1:4]) if r[0] == link and start * 1_000_000 <= r[1] < stop * 1_000_000]
+
+    expected = {}
+    for link in times:
+        for cut in [*cuts, end]:
+            past, recent, earlier = (between(link, cut - age, cut - to) for age, to in ((cut, 0), (600, 0), (1200, 600)))
+            after = between(link, cut, cut + 600)
+            if past and after and (cut == end or recent or earlier):
+                m10 = np.mean(recent or past[-1:])
+                expected[link, cut] = (m10, sorted(recent or past[-1:])[(len(recent or [0]) - 1) // 2], past[-1],
+                                       np.mean(earlier) if earlier else m10, None if cut == end else np.mean(after))
+    assert (6, end) in expected and not {(8, end), (9, end)} & set(expected)
+    assert got.keys() == expected.keys()
+    for key, values in expected.items():
+        assert got[key] == pytest.approx(values), key
+
+
 def test_a_drive_takes_the_speed_of_the_nearest_place_and_waits_where_it_is_zero():
     from roadflow.operators.freeways import advance
 

@@ -78,3 +78,12 @@ def test_speeds_are_grouped_in_parts_that_grow_in_number(spark, small_dir, monke
     monkeypatch.setattr(feeds, "PART_BYTES", 1000)
     assert len(few) == len(parts(archive_jobs.sliding_speeds)) == 3 and len(parts(archive_jobs.minute_speeds)) == 2
     assert min(parts(archive_jobs.sliding_speeds)) > max(few)
+
+
+def test_forecast_does_not_copy_readings_to_its_cuts(spark):
+    """A reading that 30 cuts learn from is summed up once: no row is multiplied and nothing is joined."""
+    from roadflow.operators import models
+
+    speeds = spark.range(1000).selectExpr("int(id % 9) link_id", "id * 7000000 t_us", "0 partition", "id offset", "double(id % 70) speed")
+    plan = _plan(models.forecast_examples(speeds, list(range(3000, 6000, 60)), 6600))
+    assert not any(step in plan for step in ("Generate", "Expand", "Join")) and plan.count("MapInArrow") == 1
